@@ -53,4 +53,4 @@ def sample_cohort(candidates: DataFrame, n: int | None = COHORT_SIZE, seed: int
 def restrict_to_cohort(df: DataFrame, cohort: DataFrame, key: str = "patient") -> DataFrame:
     """Rows of ``df`` whose ``key`` names a cohort member (a semi-join, rows unchanged)."""
     members = cohort.select(F.col("patient_source_id").alias(key))
-    return df.join(members, key, "left_semi")
+    return df.join(members, key, "left_semi").select(df.columns)

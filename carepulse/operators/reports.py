@@ -228,7 +228,7 @@ def patient_history(model: ClinicalModel, patient: str | DataFrame | None = None
     person = model.patients.join(pick, "patient_source_id", "left_semi").select("patient_source_id", "first", "last")
     enc = model.encounters.join(pick, "patient_source_id", "left_semi").select(
         "patient_source_id", "encounter_source_id", "start", "class")
-    cond = model.conditions.join(pick, "patient_source_id", "left_semi").select(
+    cond = model.conditions.join(enc.select("encounter_source_id"), "encounter_source_id", "left_semi").select(
         "encounter_source_id", F.col("code").alias("condition_code"),
         F.col("description").alias("condition_description"))
     return (

@@ -486,7 +486,8 @@ def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _events_path(source_dir: str) -> str:
-    return f"{source_dir.rstrip('/')}/live_events.parquet"
+    """The feed extract as a glob, which the file stream source accepts for a single file or a folder."""
+    return f"{source_dir.rstrip('/')}/live_events[.]parquet"
 
 
 def _run_live(spark: SparkSession, name: str, source_dir: str, counter, keys: list[str]) -> DataFrame:
