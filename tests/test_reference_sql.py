@@ -1,0 +1,71 @@
+"""Each query with reference SQL returns the same rows in Spark as in DuckDB."""
+
+from __future__ import annotations
+
+import decimal
+import os
+
+import duckdb
+import pytest
+
+from carepulse.plans import jobs
+from carepulse.plans.oracles import oracle_names, oracle_sql
+
+JOBS = {
+    "candidate_patients": jobs.candidate_patients, "sample_cohort": jobs.sample_cohort,
+    "cohort_encounters": jobs.cohort_encounters, "check_time_order": jobs.check_time_order,
+    "check_unique_keys": jobs.check_unique_keys, "stage_patients": jobs.stage_patients,
+    "stage_organizations": jobs.stage_organizations, "stage_providers": jobs.stage_providers,
+    "stage_encounters": jobs.stage_encounters, "stage_conditions": jobs.stage_conditions,
+    "stage_payer_transitions": jobs.stage_payer_transitions, "length_of_stay": jobs.length_of_stay,
+    "top_diagnoses": jobs.top_diagnoses, "provider_workload": jobs.provider_workload,
+    "above_average_providers": jobs.above_average_providers,
+    "provider_daily_workload": jobs.provider_daily_workload,
+    "department_utilization": jobs.department_utilization,
+    "department_utilization_view": jobs.department_utilization_view,
+    "organization_stays": jobs.organization_stays,
+    "top_condition_descriptions": jobs.top_condition_descriptions, "patient_history": jobs.patient_history,
+    "workload_concentration": jobs.workload_concentration, "cost_distribution": jobs.cost_distribution,
+    "top_conditions": jobs.top_conditions, "condition_prevalence": jobs.condition_prevalence,
+    "comorbidity_overlap": jobs.comorbidity_overlap, "frequent_visitors": jobs.frequent_visitors,
+    "monthly_trend": jobs.monthly_trend, "demographics_by_gender": jobs.demographics_by_gender,
+    "risk_scores": jobs.risk_scores, "chronic_burden": jobs.chronic_burden,
+    "multi_condition_cost_ratio": jobs.multi_condition_cost_ratio,
+    "organization_utilization": jobs.organization_utilization,
+    "organization_efficiency": jobs.organization_efficiency, "search_conditions": jobs.search_conditions,
+    "headline_metrics": jobs.headline_metrics,
+}
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    return v
+
+
+def _rows(rows):
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def _duckdb(folder: str):
+    con = duckdb.connect()
+    for f in os.listdir(folder):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{folder}/{f}')")
+    return con
+
+
+def test_every_reference_sql_has_a_job():
+    assert set(oracle_names()) == set(JOBS)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_query_matches_reference_sql(spark, data_root, folder, name):
+    path = f"{data_root}/{folder}"
+    df = JOBS[name](spark, path)
+    result = _duckdb(path).execute(oracle_sql(name))
+    assert df.columns == [c[0] for c in result.description]
+    assert _rows(df.collect()) == _rows(result.fetchall())
