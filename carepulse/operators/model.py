@@ -18,8 +18,8 @@ Key scheme:
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,29 +101,40 @@ NOT_NULL_RULES: dict[str, tuple[str, ...]] = {
 }
 
 
-@dataclass
 class ClinicalModel:
-    """The ten normalized tables plus the rows kept out of them."""
-
-    patients: DataFrame
-    organizations: DataFrame
-    providers: DataFrame
-    payers: DataFrame
-    encounters: DataFrame
-    appointments: DataFrame
-    conditions: DataFrame
-    procedures: DataFrame
-    medications: DataFrame
-    payer_transitions: DataFrame
-    quarantine: DataFrame | None = field(default=None)
+    """The ten normalized tables plus the rows kept out of them.
+
+    Tables are given as DataFrames or as zero-argument builders; a builder
+    runs on first access, so a report that reads two tables never plans
+    the other eight.
+    """
+
+    def __init__(self, quarantine: DataFrame | Callable[[], DataFrame] | None = None,
+                 **tables: DataFrame | Callable[[], DataFrame]):
+        missing = set(MODEL_TABLES) - set(tables)
+        if missing:
+            raise TypeError(f"missing model tables: {sorted(missing)}")
+        self._sources = dict(tables, quarantine=quarantine)
+        self._built: dict[str, DataFrame | None] = {}
+
+    def _get(self, name: str) -> DataFrame | None:
+        if name not in self._built:
+            source = self._sources[name]
+            self._built[name] = source() if callable(source) else source
+        return self._built[name]
+
+    def __getattr__(self, name: str):
+        if name.startswith("_") or (name not in MODEL_TABLES and name != "quarantine"):
+            raise AttributeError(name)
+        return self._get(name)
 
     def tables(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in MODEL_TABLES}
+        return {name: self._get(name) for name in MODEL_TABLES}
 
     def replace(self, **tables: DataFrame) -> ClinicalModel:
-        values = self.tables()
+        values = {name: (lambda n=name: self._get(n)) for name in MODEL_TABLES}
         values.update(tables)
-        return ClinicalModel(**values, quarantine=self.quarantine)
+        return ClinicalModel(quarantine=lambda: self._get("quarantine"), **values)
 
 
 def classify_department(encounter_class: Column) -> Column:
@@ -371,30 +382,48 @@ def build_model(staged: Mapping[str, DataFrame], members: DataFrame | None = Non
     """
     if members is None:
         members = co.candidate_patients(co.window_encounters(staged["encounters"], start, end))
-    patients = build_patients(staged["patients"], members)
-    candidates = model_encounter_candidates(staged["encounters"], patients, start, end)
-    encounters = build_encounters(candidates, staged["organizations"], staged["providers"], staged["payers"])
-    orgs_all = build_organizations(staged["organizations"], encounters)
-    organizations = orgs_all.filter(_not_null(orgs_all, "organizations"))
-    providers = build_providers(staged["providers"], encounters, organizations)
-    payers = build_payers(staged["payers"])
-    appointments = derive_appointments(encounters)
-    conditions = build_conditions(staged["conditions"], patients, encounters)
-    procedures = build_procedures(staged["procedures"], patients, encounters)
-    medications = build_medications(staged["medications"], patients, encounters, staged["payers"])
-    transitions = build_payer_transitions(staged["payer_transitions"], patients, payers)
-
-    quarantine = _quarantine_rows(candidates.filter(time_order_violations(candidates)), "encounters",
-                                  "stop_before_start")
-    quarantine = quarantine.unionByName(
-        _quarantine_rows(orgs_all.filter(~_not_null(orgs_all, "organizations")), "organizations", "not_null"))
-    for table, entity in (("conditions", "conditions"), ("procedures", "procedures"),
-                          ("medications", "medications")):
-        quarantine = quarantine.unionByName(
-            _quarantine_rows(_child_nulls(staged[entity], patients, table), table, "not_null"))
+
+    @cache
+    def patients() -> DataFrame:
+        return build_patients(staged["patients"], members)
+
+    @cache
+    def candidates() -> DataFrame:
+        return model_encounter_candidates(staged["encounters"], patients(), start, end)
+
+    @cache
+    def encounters() -> DataFrame:
+        return build_encounters(candidates(), staged["organizations"], staged["providers"], staged["payers"])
+
+    @cache
+    def orgs_all() -> DataFrame:
+        return build_organizations(staged["organizations"], encounters())
+
+    @cache
+    def organizations() -> DataFrame:
+        return orgs_all().filter(_not_null(orgs_all(), "organizations"))
+
+    @cache
+    def payers() -> DataFrame:
+        return build_payers(staged["payers"])
+
+    def quarantine() -> DataFrame:
+        rows = _quarantine_rows(candidates().filter(time_order_violations(candidates())), "encounters",
+                                "stop_before_start")
+        rows = rows.unionByName(
+            _quarantine_rows(orgs_all().filter(~_not_null(orgs_all(), "organizations")), "organizations", "not_null"))
+        for table in ("conditions", "procedures", "medications"):
+            rows = rows.unionByName(_quarantine_rows(_child_nulls(staged[table], patients(), table), table, "not_null"))
+        return rows
+
     return ClinicalModel(
-        patients=patients, organizations=organizations, providers=providers, payers=payers,
-        encounters=encounters, appointments=appointments, conditions=conditions,
-        procedures=procedures, medications=medications, payer_transitions=transitions,
+        patients=patients, organizations=organizations,
+        providers=lambda: build_providers(staged["providers"], encounters(), organizations()),
+        payers=payers, encounters=encounters,
+        appointments=lambda: derive_appointments(encounters()),
+        conditions=lambda: build_conditions(staged["conditions"], patients(), encounters()),
+        procedures=lambda: build_procedures(staged["procedures"], patients(), encounters()),
+        medications=lambda: build_medications(staged["medications"], patients(), encounters(), staged["payers"]),
+        payer_transitions=lambda: build_payer_transitions(staged["payer_transitions"], patients(), payers()),
         quarantine=quarantine,
     )

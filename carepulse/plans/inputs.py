@@ -12,20 +12,34 @@ from carepulse.sources.raw import RawExtracts
 OUTPUT_DIR_CONF = "carepulse.output.dir"
 
 
+# Staged plans per (application, folder, format, entity).  A delivery of raw
+# extracts is an immutable folder, so its staged plan can be reused by every
+# job of the session; a new delivery is a new folder and gets new plans.
+_PLANS: dict[tuple, object] = {}
+
+
+def session_plan(spark: SparkSession, key: tuple, build):
+    """Reuse a plan object built for ``key`` in this Spark application, or build it."""
+    full = (spark.sparkContext.applicationId, *key)
+    if full not in _PLANS:
+        _PLANS[full] = build()
+    return _PLANS[full]
+
+
 class StagedExtracts(Mapping):
-    """Staged view of every extract under ``source_dir`` (lazy DataFrames, no caching)."""
+    """Staged view of every extract under ``source_dir`` (lazy DataFrames, plans reused per session)."""
 
     def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet"):
         self.spark = spark
+        self.root = source_dir.rstrip("/")
+        self.fmt = fmt
         self.raw = RawExtracts(spark, source_dir, fmt)
-        self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, entity: str) -> DataFrame:
-        if entity not in self._frames:
-            if entity not in ENTITIES:
-                raise KeyError(entity)
-            self._frames[entity] = stage(self.raw.read(entity), entity)
-        return self._frames[entity]
+        if entity not in ENTITIES:
+            raise KeyError(entity)
+        return session_plan(self.spark, ("staged", self.root, self.fmt, entity),
+                            lambda: stage(self.raw.read(entity), entity))
 
     def __iter__(self) -> Iterator[str]:
         return iter(ENTITIES)

@@ -19,7 +19,7 @@ from carepulse.operators import quality as dq
 from carepulse.operators import reports as rp
 from carepulse.operators.records import PatientRecords, build_patient_records
 from carepulse.plans import pipeline as pl
-from carepulse.plans.inputs import StagedExtracts, output_root
+from carepulse.plans.inputs import StagedExtracts, output_root, session_plan
 from carepulse.sources.store import TableStore, new_version
 from carepulse.streaming import live
 
@@ -111,11 +111,15 @@ def cohort_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clinical_model(spark: SparkSession, source_dir: str, cohort_size: int | None = None) -> mdl.ClinicalModel:
     """The model over all window candidates, or over a seeded cohort of ``cohort_size``."""
-    staged = StagedExtracts(spark, source_dir)
-    members = None
-    if cohort_size is not None:
-        members = co.sample_cohort(co.candidate_patients(co.window_encounters(staged["encounters"])), cohort_size)
-    return mdl.build_model(staged, members)
+    def build() -> mdl.ClinicalModel:
+        staged = StagedExtracts(spark, source_dir)
+        members = None
+        if cohort_size is not None:
+            members = co.sample_cohort(co.candidate_patients(co.window_encounters(staged["encounters"])),
+                                       cohort_size)
+        return mdl.build_model(staged, members)
+
+    return session_plan(spark, ("model", source_dir.rstrip("/"), cohort_size), build)
 
 
 def build_patients(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -238,7 +242,8 @@ def department_utilization_cohort(spark: SparkSession, source_dir: str) -> DataF
 
 def patient_records(spark: SparkSession, source_dir: str) -> PatientRecords:
     """Records of every model patient as of 2019-01-01."""
-    return build_patient_records(clinical_model(spark, source_dir))
+    return session_plan(spark, ("records", source_dir.rstrip("/")),
+                        lambda: build_patient_records(clinical_model(spark, source_dir)))
 
 
 def build_patient_records_job(spark: SparkSession, source_dir: str) -> DataFrame:
