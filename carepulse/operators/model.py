@@ -373,19 +373,24 @@ def _quarantine_rows(df: DataFrame, table: str, rule: str) -> DataFrame:
 
 
 def build_model(staged: Mapping[str, DataFrame], members: DataFrame | None = None,
-                start: str = co.WINDOW_START, end: str = co.WINDOW_END) -> ClinicalModel:
+                start: str = co.WINDOW_START, end: str = co.WINDOW_END,
+                materialize: Callable[[DataFrame], DataFrame] | None = None) -> ClinicalModel:
     """Build the ten tables from staged extracts.
 
     ``members`` is the patient set (``patient_source_id``); by default every
     candidate patient of the window.  Rows failing the time-order or
     not-NULL rules are collected in ``quarantine`` instead of the tables.
+    ``materialize`` (for example a reliable checkpoint) is applied to each
+    table when it is first built, so tables built from it read its output
+    instead of recomputing it from the extracts.
     """
+    keep = materialize or (lambda df: df)
     if members is None:
         members = co.candidate_patients(co.window_encounters(staged["encounters"], start, end))
 
     @cache
     def patients() -> DataFrame:
-        return build_patients(staged["patients"], members)
+        return keep(build_patients(staged["patients"], members))
 
     @cache
     def candidates() -> DataFrame:
@@ -393,7 +398,7 @@ def build_model(staged: Mapping[str, DataFrame], members: DataFrame | None = Non
 
     @cache
     def encounters() -> DataFrame:
-        return build_encounters(candidates(), staged["organizations"], staged["providers"], staged["payers"])
+        return keep(build_encounters(candidates(), staged["organizations"], staged["providers"], staged["payers"]))
 
     @cache
     def orgs_all() -> DataFrame:
@@ -401,11 +406,11 @@ def build_model(staged: Mapping[str, DataFrame], members: DataFrame | None = Non
 
     @cache
     def organizations() -> DataFrame:
-        return orgs_all().filter(_not_null(orgs_all(), "organizations"))
+        return keep(orgs_all().filter(_not_null(orgs_all(), "organizations")))
 
     @cache
     def payers() -> DataFrame:
-        return build_payers(staged["payers"])
+        return keep(build_payers(staged["payers"]))
 
     def quarantine() -> DataFrame:
         rows = _quarantine_rows(candidates().filter(time_order_violations(candidates())), "encounters",
@@ -418,12 +423,12 @@ def build_model(staged: Mapping[str, DataFrame], members: DataFrame | None = Non
 
     return ClinicalModel(
         patients=patients, organizations=organizations,
-        providers=lambda: build_providers(staged["providers"], encounters(), organizations()),
+        providers=lambda: keep(build_providers(staged["providers"], encounters(), organizations())),
         payers=payers, encounters=encounters,
-        appointments=lambda: derive_appointments(encounters()),
-        conditions=lambda: build_conditions(staged["conditions"], patients(), encounters()),
-        procedures=lambda: build_procedures(staged["procedures"], patients(), encounters()),
-        medications=lambda: build_medications(staged["medications"], patients(), encounters(), staged["payers"]),
-        payer_transitions=lambda: build_payer_transitions(staged["payer_transitions"], patients(), payers()),
+        appointments=lambda: keep(derive_appointments(encounters())),
+        conditions=lambda: keep(build_conditions(staged["conditions"], patients(), encounters())),
+        procedures=lambda: keep(build_procedures(staged["procedures"], patients(), encounters())),
+        medications=lambda: keep(build_medications(staged["medications"], patients(), encounters(), staged["payers"])),
+        payer_transitions=lambda: keep(build_payer_transitions(staged["payer_transitions"], patients(), payers())),
         quarantine=quarantine,
     )

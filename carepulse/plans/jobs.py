@@ -117,11 +117,16 @@ def clinical_model(spark: SparkSession, source_dir: str, cohort_size: int | None
         if cohort_size is not None:
             members = co.sample_cohort(co.candidate_patients(co.window_encounters(staged["encounters"])),
                                        cohort_size)
-        return mdl.build_model(staged, members)
+        return mdl.build_model(staged, members, materialize=_checkpoint)
 
     return session_plan(spark, ("model", source_dir.rstrip("/"), cohort_size), build)
 
 
+def _checkpoint(df: DataFrame) -> DataFrame:
+    """Materialize a model table once into the shared checkpoint folder (survives executor loss)."""
+    return df.checkpoint(eager=True)
+
+
 def build_patients(spark: SparkSession, source_dir: str) -> DataFrame:
     """Model patients: every window candidate with a patient row."""
     return clinical_model(spark, source_dir).patients

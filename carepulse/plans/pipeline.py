@@ -62,16 +62,17 @@ def load_model(spark: SparkSession, source_dir: str, root: str, cohort_size: int
 
     ``cohort_size`` selects the seeded cohort instead of every window
     candidate; the cohort key set is materialized once (checkpointed) and
-    reused by every build.  Key uniqueness and orphan checks must pass
-    before anything is written; quarantined rows are written beside the
-    tables.
+    reused by every build.  Each model table is checkpointed when first
+    built, so the checks and the writes read it instead of recomputing it.
+    Key uniqueness and orphan checks must pass before anything is written;
+    quarantined rows are written beside the tables.
     """
     staged = StagedExtracts(spark, source_dir)
     members = None
     if cohort_size is not None:
         candidates = co.candidate_patients(co.window_encounters(staged["encounters"]))
         members = co.sample_cohort(candidates, cohort_size).checkpoint(eager=True)
-    model = mdl.build_model(staged, members)
+    model = mdl.build_model(staged, members, materialize=lambda df: df.checkpoint(eager=True))
     dq.validate_model(model)
     store = TableStore(spark, root, version)
     for name, df in model.tables().items():
