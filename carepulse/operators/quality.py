@@ -130,16 +130,32 @@ def check_column_rules(model_inputs: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def find_orphans(staged: Mapping[str, DataFrame], references: tuple = RAW_REFERENCES) -> DataFrame:
-    """Non-NULL foreign values in raw extracts with no parent id equal to them, with row counts."""
-    out = None
+    """Non-NULL foreign values in raw extracts with no parent id equal to them, with row counts.
+
+    Each child extract is scanned once: its reference columns are unpivoted
+    into ``(child, column, parent, value)`` rows, all children are counted in
+    one aggregation (a hot value collapses before the shuffle), and one
+    anti-join against the tagged parent ids finds the missing ones.
+    """
+    by_entity: dict[str, list[tuple[str, str, str]]] = {}
     for child_name, entity, column, parent in references:
-        values = (staged[entity].filter(F.col(column).isNotNull())
-                  .groupBy(F.col(column).alias("missing_value")).agg(F.count(F.lit(1)).alias("rows")))
-        parents = staged[parent].select(F.col("id").alias("missing_value"))
-        missing = values.join(parents, "missing_value", "left_anti").select(
-            F.lit(child_name).alias("child_table"), F.lit(column).alias("fk_column"), "missing_value", "rows")
-        out = missing if out is None else out.unionByName(missing)
-    return out
+        by_entity.setdefault(entity, []).append((child_name, column, parent))
+    values = None
+    for entity, refs in by_entity.items():
+        rows = F.array(*[F.struct(F.lit(child).alias("child_table"), F.lit(column).alias("fk_column"),
+                                  F.lit(parent).alias("parent"), F.col(column).alias("missing_value"))
+                         for child, column, parent in refs])
+        part = staged[entity].select(F.inline(rows)).filter(F.col("missing_value").isNotNull())
+        values = part if values is None else values.unionByName(part)
+    counts = values.groupBy("child_table", "fk_column", "parent", "missing_value").agg(
+        F.count(F.lit(1)).alias("rows"))
+    parents = None
+    for parent in sorted({p for *_, p in references}):
+        ids = staged[parent].select(F.lit(parent).alias("parent"), F.col("id").alias("missing_value"))
+        parents = ids if parents is None else parents.unionByName(ids)
+    return (counts.join(parents.filter(F.col("missing_value").isNotNull()).distinct(),
+                        ["parent", "missing_value"], "left_anti")
+            .select("child_table", "fk_column", "missing_value", "rows"))
 
 
 def find_model_orphans(model: ClinicalModel, references: tuple = MODEL_REFERENCES) -> DataFrame:

@@ -33,7 +33,7 @@ JOBS = {
     "multi_condition_cost_ratio": jobs.multi_condition_cost_ratio,
     "organization_utilization": jobs.organization_utilization,
     "organization_efficiency": jobs.organization_efficiency, "search_conditions": jobs.search_conditions,
-    "headline_metrics": jobs.headline_metrics,
+    "headline_metrics": jobs.headline_metrics, "find_orphans": jobs.find_orphans,
 }
 
 
