@@ -71,6 +71,39 @@ MODEL_KEYS = {
 }
 STAGED_KEY_TABLES = ("patients", "organizations", "providers", "payers", "encounters")
 
+# Longest text, in characters, each model column may hold.
+TEXT_LIMITS: dict[str, dict[str, int]] = {
+    "patients": {
+        "patient_source_id": 64, "ssn": 32, "drivers": 64, "passport": 64, "prefix": 16, "first": 64,
+        "last": 64, "suffix": 16, "maiden": 64, "marital": 32, "race": 64, "ethnicity": 64, "gender": 16,
+        "birthplace": 128, "address": 128, "city": 64, "state": 32, "county": 64, "zip": 16,
+    },
+    "organizations": {
+        "org_source_id": 64, "name": 255, "address": 128, "city": 64, "state": 32, "zip": 16, "phone": 32,
+    },
+    "providers": {
+        "provider_source_id": 64, "name": 255, "gender": 16, "specialty": 128, "address": 128, "city": 64,
+        "state": 32, "zip": 16,
+    },
+    "payers": {
+        "payer_source_id": 64, "name": 255, "address": 128, "city": 64, "state_headquartered": 32, "zip": 16,
+        "phone": 32,
+    },
+    "encounters": {
+        "encounter_source_id": 64, "class": 64, "code": 64, "description": 255, "reason_code": 64,
+        "reason_description": 255,
+    },
+    "conditions": {"code": 64, "description": 255},
+    "appointments": {
+        "appointment_class": 64, "code": 64, "description": 255, "reason_code": 64, "reason_description": 255,
+    },
+    "procedures": {"code": 64, "description": 255, "reason_code": 64, "reason_description": 255},
+    "medications": {
+        "payer_source_id": 64, "code": 64, "description": 255, "reason_code": 64, "reason_description": 255,
+    },
+    "payer_transitions": {"ownership": 64},
+}
+
 
 class ValidationError(Exception):
     """Raised when a model fails a check that must pass before writing."""
@@ -129,6 +162,20 @@ def check_column_rules(model_inputs: Mapping[str, DataFrame]) -> DataFrame:
     return out.unionByName(status).filter(F.col("rows") > 0)
 
 
+def check_text_lengths(model: ClinicalModel, limits: dict[str, dict[str, int]] = TEXT_LIMITS) -> DataFrame:
+    """Per table and column: text values longer than the column's limit, in one scan per table."""
+    out = None
+    tables = model.tables()
+    for table, cols in limits.items():
+        agg = tables[table].agg(*[F.count_if(F.char_length(F.col(c)) > n).alias(c) for c, n in cols.items()])
+        rows = agg.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.lit(n).alias("max_length"), F.col(c).alias("rows"))
+            for c, n in cols.items()])))
+        rows = rows.select(F.lit(table).alias("table_name"), "column_name", "max_length", "rows")
+        out = rows if out is None else out.unionByName(rows)
+    return out.filter(F.col("rows") > 0)
+
+
 def find_orphans(staged: Mapping[str, DataFrame], references: tuple = RAW_REFERENCES) -> DataFrame:
     """Non-NULL foreign values in raw extracts with no parent id equal to them, with row counts.
 

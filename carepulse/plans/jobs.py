@@ -420,6 +420,11 @@ def check_column_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     return dq.check_column_rules(inputs)
 
 
+def check_text_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Model text values longer than their column's limit, per table and column."""
+    return dq.check_text_lengths(clinical_model(spark, source_dir))
+
+
 def find_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Foreign references in the raw extracts that name no parent."""
     return dq.find_orphans(StagedExtracts(spark, source_dir))

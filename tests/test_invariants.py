@@ -127,3 +127,15 @@ def test_snapshot_merge_keeps_other_metrics(spark, scratch):
     store.write("snapshot", old)
     TableStore(spark, scratch, "v2").write("snapshot", new)
     assert {r.metric for r in store.read("snapshot").collect()} == {"b", "c"}
+
+
+def test_text_length_check_matches_brute_force(spark, data_root):
+    model = jobs.clinical_model(spark, f"{data_root}/odd")
+    got = {(r.table_name, r.column_name): r.rows for r in dq.check_text_lengths(model).collect()}
+    expected = {}
+    for table, cols in dq.TEXT_LIMITS.items():
+        for row in model.tables()[table].select(*cols).collect():
+            for col, limit in cols.items():
+                if row[col] is not None and len(row[col]) > limit:
+                    expected[(table, col)] = expected.get((table, col), 0) + 1
+    assert got == expected
