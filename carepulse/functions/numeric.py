@@ -26,11 +26,6 @@ def half_up_ratio(numerator: Column, denominator: Column, scale: int, precision:
     return F.when(d.isNotNull() & (d != 0), scaled)
 
 
-def half_up_mean(total: Column, count: Column, scale: int, precision: int = 12) -> Column:
-    """Mean of integer values from their sum and count, rounded half up."""
-    return half_up_ratio(total, count, scale, precision)
-
-
 def percent(part: Column, whole: Column, scale: int = 1, precision: int = 5) -> Column:
     """``100 * part / whole`` rounded half up; NULL when ``whole`` is 0."""
     return half_up_ratio(part.cast("long") * 100, whole, scale, precision)
@@ -48,8 +43,3 @@ def surrogate_key(*cols: Column) -> Column:
 def utc_day(ts: Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
-
-
-def whole_units_between(unit: str, start: Column, stop: Column) -> Column:
-    """Whole ``unit``s from ``start`` to ``stop``, truncated toward zero."""
-    return F.timestamp_diff(unit, start, stop)

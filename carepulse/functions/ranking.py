@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carepulse.functions.lineage import checkpoint
+
 
 def dense_rank_keys(spark: SparkSession, df: DataFrame, column: str, alias: str,
                     partitions: int | None = None) -> DataFrame:
@@ -23,7 +25,7 @@ def dense_rank_keys(spark: SparkSession, df: DataFrame, column: str, alias: str,
     ordered = (keys.repartitionByRange(n, column).sortWithinPartitions(column)
                .select(column, F.spark_partition_id().alias("_pid"),
                        F.monotonically_increasing_id().alias("_mono")))
-    ordered = ordered.checkpoint(eager=True)
+    ordered = checkpoint(ordered)
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",

@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carepulse.functions.lineage import shared_checkpoint_dir
 from carepulse.operators.staging import ENTITIES, stage
 from carepulse.sources.raw import RawExtracts
 
@@ -57,7 +58,7 @@ def output_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
-        checkpoint = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        checkpoint = shared_checkpoint_dir(spark)
         if not checkpoint:
             raise RuntimeError(f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a shared folder")
         root = checkpoint.rstrip("/") + "/carepulse"

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carepulse.functions.lineage import checkpoint_if_configured
 from carepulse.operators import analytics as an
 from carepulse.operators import cohort as co
 from carepulse.operators import dashboard as db
@@ -124,7 +125,7 @@ def clinical_model(spark: SparkSession, source_dir: str, cohort_size: int | None
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     """Materialize a model table once into the shared checkpoint folder (survives executor loss)."""
-    return df.checkpoint(eager=True)
+    return checkpoint_if_configured(df)
 
 
 def build_patients(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carepulse.functions.lineage import checkpoint
 from carepulse.operators import cohort as co
 from carepulse.operators import dashboard as db
 from carepulse.operators import model as mdl
@@ -71,8 +72,8 @@ def load_model(spark: SparkSession, source_dir: str, root: str, cohort_size: int
     members = None
     if cohort_size is not None:
         candidates = co.candidate_patients(co.window_encounters(staged["encounters"]))
-        members = co.sample_cohort(candidates, cohort_size).checkpoint(eager=True)
-    model = mdl.build_model(staged, members, materialize=lambda df: df.checkpoint(eager=True))
+        members = checkpoint(co.sample_cohort(candidates, cohort_size))
+    model = mdl.build_model(staged, members, materialize=checkpoint)
     dq.validate_model(model)
     store = TableStore(spark, root, version)
     for name, df in model.tables().items():
