@@ -1,8 +1,8 @@
 """Reference SQL for DuckDB that states what several queries return.
 
 The SQL reads the raw extracts as views named like the extract files.
-``staged_extracts.sql`` and ``clinical_model.sql`` hold shared common table
-expressions; each ``<query>.sql`` file is the final SELECT over them.  The
+``staged_extracts.sql``, ``clinical_model.sql`` and ``live_feed.sql`` hold
+shared common table expressions; each ``<query>.sql`` file is the final SELECT over them.  The
 tests run a query in Spark and its SQL in DuckDB and compare the rows.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-SHARED = ("staged_extracts", "clinical_model")
+SHARED = ("staged_extracts", "clinical_model", "live_feed")
 
 
 def _read(name: str) -> str:

@@ -77,5 +77,22 @@ r_encounters AS (
   FROM m_encounters e LEFT JOIN m_organizations o ON o.id = e.org_source_id
 ),
 r_conditions AS (
-  SELECT patient_source_id AS _id, description, stop IS NULL AS is_active FROM m_conditions
+  SELECT patient_source_id AS _id, description, code, start, stop IS NULL AS is_active FROM m_conditions
+),
+r_active AS (
+  SELECT _id, list(description ORDER BY start DESC NULLS LAST, description DESC, code DESC) AS active_conditions
+  FROM r_conditions WHERE is_active GROUP BY _id
+),
+r_summary AS (
+  SELECT p.*, CAST(COALESCE(e.n, 0) AS INTEGER) AS total_encounters, CAST(COALESCE(c.n, 0) AS INTEGER) AS total_conditions
+  FROM r_people p
+  LEFT JOIN (SELECT _id, count(*) AS n FROM r_encounters GROUP BY 1) e ON e._id = p._id
+  LEFT JOIN (SELECT _id, count(*) AS n FROM r_conditions GROUP BY 1) c ON c._id = p._id
+),
+d_departments AS (
+  SELECT organization AS member, count(*)::BIGINT AS value FROM r_encounters WHERE organization IS NOT NULL
+  GROUP BY 1 ORDER BY value DESC, member LIMIT 15
+),
+d_top_conditions AS (
+  SELECT description AS member, count(*)::BIGINT AS value FROM r_conditions GROUP BY 1 ORDER BY value DESC, member LIMIT 20
 )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import os
 
@@ -34,10 +35,24 @@ JOBS = {
     "organization_utilization": jobs.organization_utilization,
     "organization_efficiency": jobs.organization_efficiency, "search_conditions": jobs.search_conditions,
     "headline_metrics": jobs.headline_metrics, "find_orphans": jobs.find_orphans,
+    "stage_payers": jobs.stage_payers, "stage_medications": jobs.stage_medications,
+    "stage_procedures": jobs.stage_procedures, "stage_observations": jobs.stage_observations,
+    "stage_allergies": jobs.stage_allergies, "check_appointment_duration": jobs.check_appointment_duration,
+    "check_column_rules": jobs.check_column_rules,
+    "patients_with_active_condition": jobs.patients_with_active_condition,
+    "high_cost_patients": jobs.high_cost_patients, "extreme_cost_patients": jobs.extreme_cost_patients,
+    "condition_cooccurrence": jobs.condition_cooccurrence, "dashboard_leaderboard": jobs.dashboard_leaderboard,
+    "executive_summary": jobs.executive_summary, "daily_encounters": jobs.daily_encounters,
+    "live_totals": jobs.live_totals, "live_organization_counts": jobs.live_organization_counts,
+    "live_leaderboard": jobs.live_leaderboard, "activity_status": jobs.activity_status,
 }
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
