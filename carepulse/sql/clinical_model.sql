@@ -31,7 +31,7 @@ m_encounters AS (
   WHERE stop IS NULL OR stop >= start
 ),
 m_organizations AS (
-  SELECT * FROM stg_organizations WHERE id IN (SELECT org_source_id FROM m_encounters)
+  SELECT * FROM stg_organizations WHERE id IN (SELECT org_source_id FROM m_encounters) AND name IS NOT NULL
 ),
 m_providers AS (
   SELECT id AS provider_source_id, name,
@@ -66,6 +66,24 @@ m_conditions AS (
   FROM stg_conditions
   WHERE patient IN (SELECT id FROM m_patients) AND code IS NOT NULL AND description IS NOT NULL
 ),
+m_procedures AS (
+  SELECT patient AS patient_source_id,
+    CASE WHEN encounter IN (SELECT encounter_source_id FROM m_encounters) THEN encounter END AS encounter_source_id,
+    date AS procedure_date, code, description, base_cost
+  FROM stg_procedures
+  WHERE patient IN (SELECT id FROM m_patients) AND code IS NOT NULL AND description IS NOT NULL
+),
+m_medications AS (
+  SELECT patient AS patient_source_id,
+    CASE WHEN encounter IN (SELECT encounter_source_id FROM m_encounters) THEN encounter END AS encounter_source_id,
+    start, stop, code, description
+  FROM stg_medications
+  WHERE patient IN (SELECT id FROM m_patients) AND code IS NOT NULL AND description IS NOT NULL
+),
+m_payer_transitions AS (
+  SELECT * FROM stg_payer_transitions
+  WHERE patient IN (SELECT id FROM m_patients) AND payer IN (SELECT id FROM stg_payers WHERE id IS NOT NULL)
+),
 r_people AS (
   SELECT id AS _id, first, last, gender, COALESCE(healthcare_expenses, 0) AS expenses,
     date_sub('year', birthdate, DATE '2019-01-01') AS age

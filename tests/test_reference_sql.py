@@ -45,6 +45,9 @@ JOBS = {
     "executive_summary": jobs.executive_summary, "daily_encounters": jobs.daily_encounters,
     "live_totals": jobs.live_totals, "live_organization_counts": jobs.live_organization_counts,
     "live_leaderboard": jobs.live_leaderboard, "activity_status": jobs.activity_status,
+    "load_clinical_model": jobs.load_clinical_model, "rekey_cascade": jobs.rekey_cascade,
+    "reconcile_counts": jobs.reconcile_counts, "refresh_dashboard_snapshot": jobs.refresh_dashboard_snapshot,
+    "nightly_refresh": jobs.nightly_refresh,
 }
 
 
