@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Adaptive execution re-plans joins and partition counts from measured sizes
-# and splits skewed join partitions; UTC keeps date boundaries stable.
+# and splits skewed join partitions (a partition five times the median and
+# over 256 MB is split); coalescing aims at 128 MB shuffle partitions.  UTC
+# keeps date boundaries stable.  Streaming state lives in RocksDB on local
+# disk, with its checkpoint in the shared folder.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
