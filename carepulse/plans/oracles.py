@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB that states what several queries return.
+"""DuckDB SQL that states what several queries return.
 
 The SQL reads the raw extracts as views named like the extract files.
 ``staged_extracts.sql``, ``clinical_model.sql`` and ``live_feed.sql`` hold
@@ -22,7 +22,7 @@ def _strip_comments(sql: str) -> str:
 
 
 def oracle_names() -> list[str]:
-    """Queries that have reference SQL."""
+    """Queries that have DuckDB SQL."""
     files = resources.files("carepulse.sql").iterdir()
     return sorted(f.name[:-4] for f in files if f.name.endswith(".sql") and f.name[:-4] not in SHARED)
 

@@ -74,8 +74,8 @@ def read_raw(spark: SparkSession, path: str, entity: str, fmt: str = "parquet")
     """Read one raw extract as text, binding columns by position.
 
     CSV: one header line, optional '"' quoting with doubled quotes, and the
-    MySQL-style ``\\N`` read as NULL.  Parquet: the file's columns are taken in
-    order, renamed to the entity layout and cast to text.
+    ``\\N`` NULL marker of database dumps read as NULL.  Parquet: the file's
+    columns are taken in order, renamed to the entity layout and cast to text.
     """
     names = RAW_COLUMNS[entity]
     if fmt == "csv":

@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows in Spark as in DuckDB."""
+"""Each query with DuckDB SQL returns the same rows in Spark as in DuckDB."""
 
 from __future__ import annotations
 
@@ -75,13 +75,13 @@ def _duckdb(folder: str):
     return con
 
 
-def test_every_reference_sql_has_a_job():
+def test_every_duckdb_sql_has_a_job():
     assert set(oracle_names()) == set(JOBS)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_query_matches_reference_sql(spark, data_root, folder, name):
+def test_query_matches_duckdb_sql(spark, data_root, folder, name):
     path = f"{data_root}/{folder}"
     df = JOBS[name](spark, path)
     result = _duckdb(path).execute(oracle_sql(name))

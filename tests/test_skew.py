@@ -82,7 +82,7 @@ def _rows(rows):
 
 
 @pytest.mark.parametrize("name", sorted(CHECKED))
-def test_skewed_delivery_matches_reference_sql(spark, skewed, name):
+def test_skewed_delivery_matches_duckdb_sql(spark, skewed, name):
     con = duckdb.connect()
     for f in os.listdir(skewed):
         if f.endswith(".parquet"):
