@@ -78,3 +78,17 @@ def test_activity_status_from_daily_counts(spark):
     got = [(r.organization, r.status, r.today_total, r.active_patients)
            for r in db.activity_status(daily, totals, today).collect()]
     assert got == [("a", "High", 30, 7), ("b", "Normal", 30, 7)]
+
+
+def test_bounded_replay_state_gives_the_same_counts(spark, data_root, scratch):
+    source = f"{data_root}/sf0.01/live_events.parquet"
+    parts = _split_feed(spark, source, f"{scratch}/chunks", parts=3)
+    feed = f"{scratch}/feed"
+    for part in parts:
+        spark.read.parquet(part).write.mode("append").parquet(feed)
+        events = live.unique_events(live.read_event_stream(spark, feed), replay_horizon="1 hour")
+        query, handle = live.run_counter(spark, "daily", live.daily_encounter_counts(events), ["day", "organization"],
+                                         f"{scratch}/state")
+        handle.awaitTermination()
+    batch = live.daily_encounter_counts(live.unique_events(spark.read.schema(live.EVENT_SCHEMA).parquet(source)))
+    assert _sorted(query.totals()) == _sorted(batch.select(query.totals().columns))
