@@ -27,10 +27,15 @@ def oracle_names() -> list[str]:
     return sorted(f.name[:-4] for f in files if f.name.endswith(".sql") and f.name[:-4] not in SHARED)
 
 
+def with_shared(select: str) -> str:
+    """``select`` preceded by the shared staged-extract, model and feed expressions."""
+    shared = ",\n".join(_strip_comments(_read(s)).strip() for s in SHARED)
+    return f"WITH {shared}\n{select}"
+
+
 def oracle_sql(name: str) -> str:
     """The complete SQL of one query: shared expressions, then its final SELECT."""
-    shared = ",\n".join(_strip_comments(_read(s)).strip() for s in SHARED)
-    return f"WITH {shared}\n{_strip_comments(_read(name)).strip()}"
+    return with_shared(_strip_comments(_read(name)).strip())
 
 
 def oracle_queries() -> dict[str, str]:
