@@ -8,6 +8,7 @@ read the written tables back, which cuts the lineage at each layer.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from carepulse.operators.records import PatientRecords, build_patient_records
 from carepulse.plans.inputs import StagedExtracts
 from carepulse.sources.store import TableStore, publish_snapshot, upsert
 
+WRITE_CONCURRENCY = 4
+
 # Clustering of each written table: rows sorted by these columns inside files.
 TABLE_SORT = {
     "patients": ["patient_source_id"],
@@ -76,9 +79,13 @@ def load_model(spark: SparkSession, source_dir: str, root: str, cohort_size: int
     model = mdl.build_model(staged, members, materialize=checkpoint)
     dq.validate_model(model)
     store = TableStore(spark, root, version)
-    for name, df in model.tables().items():
-        store.write(name, df, sort_by=TABLE_SORT.get(name))
-    store.write("quarantine", model.quarantine)
+    outputs = {**model.tables(), "quarantine": model.quarantine}
+    # The tables are independent once materialized, so their writes run as
+    # concurrent Spark jobs sharing the executors.
+    with ThreadPoolExecutor(max_workers=WRITE_CONCURRENCY) as pool:
+        futures = [pool.submit(store.write, name, df, None, TABLE_SORT.get(name)) for name, df in outputs.items()]
+        for f in futures:
+            f.result()
     written = read_model(store, store.version)
     return LoadResult(store, written, table_counts(written))
 
