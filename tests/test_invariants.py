@@ -139,3 +139,47 @@ def test_text_length_check_matches_brute_force(spark, data_root):
                 if row[col] is not None and len(row[col]) > limit:
                     expected[(table, col)] = expected.get((table, col), 0) + 1
     assert got == expected
+
+
+def test_payload_round_trips_the_report(spark, data_root):
+    import json
+
+    path = f"{data_root}/sf0.01"
+    payload = json.loads(jobs.report_payload(spark, path).first().payload)
+    report = an.organization_utilization(jobs.patient_records(spark, path), k=5).collect()
+    assert [o["organization"] for o in payload["organizations"]] == [r.organization for r in report]
+    for obj, row in zip(payload["organizations"], report):
+        assert set(obj) == {"organization", "encounters", "avg_claim", "revenue"}
+        assert obj["encounters"] == row.encounters and abs(obj["avg_claim"] - row.avg_claim) < 1e-9
+        assert abs(obj["revenue"] - float(row.revenue)) < 1e-9
+
+
+def test_operational_record_holds_the_model_reports(spark, data_root):
+    path = f"{data_root}/odd"
+    model = jobs.clinical_model(spark, path)
+    record = jobs.publish_operational_metrics(spark, path).first()
+    assert record._id == "operational_dashboard"
+    assert record.migration_summary.total_patients_migrated == model.patients.count()
+    assert record.migration_summary.total_errors == 0
+    stays = sorted(rp.organization_stays(model).collect(), key=lambda r: (-r.num_encounters, r.department))
+    assert [(d.department, d.encounter_count) for d in record.department_utilization] == \
+        [(r.department, r.num_encounters) for r in stays]
+    top = rp.top_condition_descriptions(model).collect()
+    assert [(c.condition, c.patient_count) for c in record.clinical_insights.top_conditions] == \
+        [(r.description, r.occurrences) for r in top]
+
+
+def test_analytics_summary_upsert_keeps_other_records(spark, data_root, scratch):
+    from carepulse.operators import dashboard as db
+    from carepulse.sources.store import TableStore
+
+    records = jobs.patient_records(spark, f"{data_root}/sf0.001")
+    store = TableStore(spark, scratch, "v1")
+    other = db.analytics_summary(records).withColumn("_id", F.lit("older_record"))
+    store.write("summaries", other)
+    published = pl.publish_analytics_summary(records, TableStore(spark, scratch, "v2"))
+    ids = sorted(r._id for r in published.collect())
+    assert ids == ["analytics_summary", "older_record"]
+    row = published.filter(F.col("_id") == "analytics_summary").first()
+    assert row.key_metrics.total_patients == records.people.count()
+    assert row.top_conditions == list(an.PREVALENCE_TERMS)
