@@ -455,9 +455,8 @@ def rekey_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Patient counts of the extract, the model and the records, with gaps."""
-    staged = StagedExtracts(spark, source_dir)
-    model = mdl.build_model(staged)
-    return dq.reconcile_counts(staged["patients"], model, build_patient_records(model).documents())
+    return dq.reconcile_counts(StagedExtracts(spark, source_dir)["patients"], clinical_model(spark, source_dir),
+                               patient_records(spark, source_dir).documents())
 
 
 # ---------------------------------------------------------------- loads and publishing
