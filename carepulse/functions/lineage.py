@@ -1,9 +1,21 @@
-"""Cutting lineage with reliable checkpoints in the cluster's shared folder."""
+"""Cutting lineage with tables written to the cluster's shared checkpoint folder.
+
+An intermediate result is written once as Parquet under
+``<spark.checkpoint.dir>/carepulse-materialized/<id>`` and read back.  The
+read-back plan starts from files: it survives executor loss, keeps column
+pruning and filter pushdown, and gives the planner real sizes for its join
+choices.  A ``DataFrame.checkpoint`` would compute the input twice (once to
+count, once to save) and hide its size.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+MATERIALIZED = "carepulse-materialized"
+
 
 def shared_checkpoint_dir(spark: SparkSession) -> str | None:
     """The session's checkpoint folder; a ``spark.checkpoint.dir`` setting is applied to the context."""
@@ -18,15 +30,21 @@ def shared_checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def _write_and_read(df: DataFrame, root: str) -> DataFrame:
+    path = f"{root.rstrip('/')}/{MATERIALIZED}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` into the shared checkpoint folder; fails if the session names none."""
-    if shared_checkpoint_dir(df.sparkSession) is None:
+    """Materialize ``df`` as a table in the shared checkpoint folder; fails if the session names none."""
+    root = shared_checkpoint_dir(df.sparkSession)
+    if root is None:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder to materialize intermediate results")
-    return df.checkpoint(eager=True)
+    return _write_and_read(df, root)
 
 
 def checkpoint_if_configured(df: DataFrame) -> DataFrame:
     """Materialize ``df`` when a shared checkpoint folder exists, else keep its lineage."""
-    if shared_checkpoint_dir(df.sparkSession) is None:
-        return df
-    return df.checkpoint(eager=True)
+    root = shared_checkpoint_dir(df.sparkSession)
+    return df if root is None else _write_and_read(df, root)

@@ -16,7 +16,7 @@ def dense_rank_keys(spark: SparkSession, df: DataFrame, column: str, alias: str,
     partition ``p`` holds a contiguous run of the order.  The per-partition
     counts (one row per partition) give each partition's offset, and a row's
     rank is its offset plus its position in the partition.  The ordered
-    frame is checkpointed to the shared checkpoint folder so that the counts
+    frame is materialized in the shared checkpoint folder so that the counts
     and the positions come from the same materialized layout, also after an
     executor is lost.
     """

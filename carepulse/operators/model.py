@@ -380,7 +380,7 @@ def build_model(staged: Mapping[str, DataFrame], members: DataFrame | None = Non
     ``members`` is the patient set (``patient_source_id``); by default every
     candidate patient of the window.  Rows failing the time-order or
     not-NULL rules are collected in ``quarantine`` instead of the tables.
-    ``materialize`` (for example a reliable checkpoint) is applied to each
+    ``materialize`` (for example a write to shared storage and read-back) is applied to each
     table when it is first built, so tables built from it read its output
     instead of recomputing it from the extracts.
     """

@@ -65,9 +65,10 @@ def load_model(spark: SparkSession, source_dir: str, root: str, cohort_size: int
     """Stage, build, validate and write the ten-table model under ``root``.
 
     ``cohort_size`` selects the seeded cohort instead of every window
-    candidate; the cohort key set is materialized once (checkpointed) and
-    reused by every build.  Each model table is checkpointed when first
-    built, so the checks and the writes read it instead of recomputing it.
+    candidate; the cohort key set is materialized once and reused by every
+    build.  Each model table is materialized (written to the shared
+    checkpoint folder and read back) when first built, so the checks and the
+    writes read it instead of recomputing it.
     Key uniqueness and orphan checks must pass before anything is written;
     quarantined rows are written beside the tables.
     """
