@@ -48,6 +48,7 @@ JOBS = {
     "load_clinical_model": jobs.load_clinical_model, "rekey_cascade": jobs.rekey_cascade,
     "reconcile_counts": jobs.reconcile_counts, "refresh_dashboard_snapshot": jobs.refresh_dashboard_snapshot,
     "nightly_refresh": jobs.nightly_refresh,
+    "department_utilization_cohort": jobs.department_utilization_cohort,
 }
 
 
@@ -87,3 +88,12 @@ def test_query_matches_duckdb_sql(spark, data_root, folder, name):
     result = _duckdb(path).execute(oracle_sql(name))
     assert df.columns == [c[0] for c in result.description]
     assert _rows(df.collect()) == _rows(result.fetchall())
+
+
+def test_cohort_cap_applies_at_larger_scale(spark, data_root):
+    path = f"{data_root}/sf0.1"
+    assert jobs.candidate_patients(spark, path).count() > 1000
+    assert jobs.sample_cohort(spark, path).count() == 1000
+    df = jobs.department_utilization_cohort(spark, path)
+    expected = _duckdb(path).execute(oracle_sql("department_utilization_cohort")).fetchall()
+    assert _rows(df.collect()) == _rows(expected)
