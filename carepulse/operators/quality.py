@@ -109,6 +109,23 @@ class ValidationError(Exception):
     """Raised when a model fails a check that must pass before writing."""
 
 
+def apply_check(rows: DataFrame, violations: DataFrame, keys: list[str],
+                on_violation: str = "quarantine") -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into (valid, rejected) by the keys found in ``violations``.
+
+    ``on_violation="raise"`` fails before anything downstream runs if any
+    violation exists; ``"quarantine"`` returns the rejected rows apart.
+    """
+    bad = violations.select(*keys).distinct()
+    if on_violation == "raise":
+        sample = bad.limit(5).collect()
+        if sample:
+            raise ValidationError(f"rule violated by {sample}")
+    elif on_violation != "quarantine":
+        raise ValueError(f"unknown violation handling {on_violation!r}")
+    return rows.join(bad, keys, "left_anti"), rows.join(bad, keys, "left_semi")
+
+
 def check_time_order(candidates: DataFrame) -> DataFrame:
     """Distinct encounters with both times and stop strictly before start."""
     return (candidates.filter(mdl.time_order_violations(candidates))

@@ -167,3 +167,18 @@ def test_alert_thresholds(spark):
     assert db.dashboard_alerts(snap(80, 100, 250), headline).count() == 0
     got = {(r.severity, r.subject) for r in db.dashboard_alerts(snap(81, 100, 251), headline).collect()}
     assert got == {("critical", "high_cost"), ("warning", "Org")}
+
+
+def test_apply_check_quarantines_or_raises(spark):
+    import pytest
+
+    from carepulse.operators import quality as dq
+
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3)], "id string, v int")
+    bad = spark.createDataFrame([("b",)], "id string")
+    valid, rejected = dq.apply_check(rows, bad, ["id"])
+    assert [r.id for r in valid.collect()] == ["a"] and rejected.count() == 2
+    with pytest.raises(dq.ValidationError):
+        dq.apply_check(rows, bad, ["id"], "raise")
+    ok, none = dq.apply_check(rows, bad.limit(0), ["id"], "raise")
+    assert ok.count() == 3 and none.count() == 0
