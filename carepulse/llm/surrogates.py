@@ -171,7 +171,12 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     return docs.where(~has).select(*rest, F.lit(0).alias("n_replaced")).unionByName(changed)
 
 
-def documents_without_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All documents with surrogates for personal data; the length follows the new text."""
-    docs = replace_personal_data(spark.read.parquet(f"{source_dir}/documents.parquet"), key="documents")
+def documents_with_surrogates(docs: DataFrame, key: str = "documents") -> DataFrame:
+    """Documents with surrogates for personal data; ``n_chars`` follows the new text."""
+    docs = replace_personal_data(docs, key)
     return docs.withColumn("n_chars", F.when(F.col("n_replaced") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+
+
+def documents_without_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents with surrogates for personal data, and how many were put in."""
+    return documents_with_surrogates(spark.read.parquet(f"{source_dir}/documents.parquet"))
