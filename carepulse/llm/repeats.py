@@ -139,23 +139,40 @@ def _refined(limit: int):
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes before and after each open q-gram of a text."""
+    """The bytes before each open q-gram, read backwards, and those after it; both filled up to the same length."""
     for batch in batches:
         out = []
         for row, text, open_ in zip(batch.column("row").to_pylist(), batch.column("text"), batch.column("open").to_pylist(), strict=True):
             data = text.as_py().encode("utf-8", "replace")
-            out += [(x["gram"], row, (p := x["pos"]), data[max(0, p - GRAM): p], data[p + GRAM: p + LENGTH]) for x in open_]
+            for gram, pos in ((x["gram"], x["pos"]) for x in open_):
+                before, after = data[max(0, pos - GRAM): pos][::-1], data[pos + GRAM: pos + LENGTH]
+                out.append((gram, row, pos, len(before), len(after), before.ljust(GRAM, b"\0") + after.ljust(GRAM, b"\0")))
         for at in range(0, len(out), 10_000):
-            gram, row, pos, before, after = zip(*out[at: at + 10_000], strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(row), pa.array(pos, pa.int32()), pa.array(before), pa.array(after)], ["gram", "row", "pos", "before", "after"])
+            gram, row, *numbers, around = zip(*out[at: at + 10_000], strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(row), *(pa.array(x, pa.int32()) for x in numbers), pa.array(around)],
+                                             ["gram", "row", "pos", "n_before", "n_after", "around"])
 
 
-def _running_hashes(parts: list[bytes], backwards: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the first 0 to ``GRAM`` bytes of each part (or last ones, read backwards), and their lengths."""
-    data = np.frombuffer(b"".join((p[::-1] if backwards else p).ljust(GRAM, b"\0") for p in parts), np.uint8).reshape(-1, GRAM)
-    sums = np.zeros((len(parts), GRAM + 1), np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers()[0][:GRAM], axis=1, out=sums[:, 1:])
-    return sums, np.fromiter(map(len, parts), np.int64, len(parts))
+def _window_hashes(table: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For 0 to ``GRAM`` bytes before the q-gram: which rows have such a window, and its identifier in each.
+
+    One byte enters on the left and one leaves on the right at a time, so memory stays in proportion to the rows.
+    """
+    around = table.column("around").combine_chunks()
+    first = around.offset and int(np.frombuffer(around.buffers()[1], np.int32)[around.offset])
+    around = np.frombuffer(around.buffers()[2], np.uint8)[first: first + len(around) * 2 * GRAM].reshape(-1, 2 * GRAM)
+    gram, n_before, n_after = (table.column(c).to_numpy() for c in ("gram", "n_before", "n_after"))
+    powers, one = _powers()[0], np.uint64(1)
+    before = np.zeros(len(gram), np.uint64)
+    after = np.zeros(len(gram), np.uint64)
+    for k in range(GRAM):
+        after += (around[:, GRAM + k] + one) * powers[k]
+    for k in range(GRAM + 1):
+        rows = np.flatnonzero((k <= n_before) & (GRAM - k <= n_after))
+        yield k, rows, _mix(_mix(_mix(before[rows]) + after[rows]) + gram[rows].view(np.uint64) + np.uint64(k))
+        if k < GRAM:
+            before += (around[:, k] + one) * powers[k]
+            after -= (around[:, 2 * GRAM - 1 - k] + one) * powers[GRAM - 1 - k]
 
 
 def _windows(limit: int):
@@ -163,30 +180,33 @@ def _windows(limit: int):
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, oversized in whole_buckets(batches, "gram", limit):
-            for part in ([table] if not oversized else [table.slice(i, 2000) for i in range(0, table.num_rows, 2000)]):
-                gram, row, pos = (part.column(c).to_numpy() for c in ("gram", "row", "pos"))
-                before, n_before = _running_hashes(part.column("before").to_pylist(), True)
-                after, n_after = _running_hashes(part.column("after").to_pylist(), False)
-                back = np.arange(GRAM + 1)
-                keys = _mix(_mix(_mix(before) + after[:, ::-1]) + gram.view(np.uint64)[:, None] + back.astype(np.uint64))
-                fits = (back <= n_before[:, None]) & (GRAM - back <= n_after[:, None])
-                i, k = np.nonzero(fits)
+            row, pos = table.column("row").to_numpy(), table.column("pos").to_numpy()
+            open_since = np.full(len(row), -1)
+            for k, rows, keys in _window_hashes(table):
                 if oversized:
-                    arrays = [keys[i, k].view(np.int64), row[i], pos[i] - k, pos[i] - k + LENGTH]
-                else:
-                    order = np.argsort(found := keys[i, k])
-                    equal = found[order][1:] == found[order][:-1]
-                    again = np.zeros((len(gram), GRAM + 3), bool)
-                    twice = order[np.concatenate([[False], equal]) | np.concatenate([equal, [False]])] if len(order) else order
-                    again[i[twice], k[twice] + 1] = True
-                    who, edge = np.nonzero(again[:, 1:] != again[:, :-1])
-                    arrays = [np.zeros(len(who) // 2, np.int64), row[who[::2]], pos[who[::2]] - edge[1::2] + 1, pos[who[::2]] - edge[::2] + LENGTH]
-                mask = None if oversized else np.ones(len(arrays[0]), bool)
-                yield pa.RecordBatch.from_arrays([pa.array(arrays[0], mask=mask), *(pa.array(x.astype(np.int64)) for x in arrays[1:])], ["key", "row", "start", "end"])
+                    yield _spans(row[rows], pos[rows] - k, pos[rows] - k + LENGTH, keys.view(np.int64))
+                    continue
+                order = np.argsort(keys)
+                equal = keys[order][1:] == keys[order][:-1]
+                again = np.zeros(len(row), bool)
+                if len(rows):
+                    again[rows[order[np.concatenate([[False], equal]) | np.concatenate([equal, [False]])]]] = True
+                # Neighbouring windows make one span, which ends where the run of repeated windows does.
+                ended = np.flatnonzero(~again & (open_since >= 0))
+                yield _spans(row[ended], pos[ended] - k + 1, pos[ended] - open_since[ended] + LENGTH)
+                open_since[ended] = -1
+                open_since[again & (open_since < 0)] = k
+            ended = np.flatnonzero(open_since >= 0)
+            yield _spans(row[ended], pos[ended] - GRAM, pos[ended] - open_since[ended] + LENGTH)
 
     return compare
 
 
+def _spans(row: np.ndarray, start: np.ndarray, end: np.ndarray, key: np.ndarray | None = None) -> pa.RecordBatch:
+    keys = pa.nulls(len(row), pa.int64()) if key is None else pa.array(key)
+    return pa.RecordBatch.from_arrays([keys, *(pa.array(x.astype(np.int64)) for x in (row, start, end))], ["key", "row", "start", "end"])
+
+
 def merged(spans: list[dict] | None, size: int) -> list[tuple[int, int]]:
     """Spans joined where they touch, within 0 and ``size``."""
     out: list[list[int]] = []
@@ -198,7 +218,7 @@ def merged(spans: list[dict] | None, size: int) -> list[tuple[int, int]]:
     return [tuple(x) for x in out]
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bucket_limit: int = 20_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bucket_limit: int = 500_000) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_bytes``, ``kept`` (the bytes that stay) and ``spans`` removed.
 
     A byte goes if a string of 400 bytes that covers it also starts anywhere else, in this text or
@@ -214,7 +234,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spans = found.where("gram is null").select("row", F.greatest(F.col("pos") - GRAM, F.lit(0)).cast("long").alias("start"), (F.col("pos") + LENGTH).cast("long").alias("end"))
     open_ = found.where("gram is not null").groupBy("row").agg(F.collect_set(F.struct("gram", "pos")).alias("open"))
     # Equal rows share their number: each of them brings its q-grams.
-    around = texts.join(open_, "row").mapInArrow(_surroundings, "gram long, row long, pos int, before binary, after binary")
+    around = texts.join(open_, "row").mapInArrow(_surroundings, "gram long, row long, pos int, n_before int, n_after int, around binary")
     windows = around.repartition("gram").sortWithinPartitions("gram").mapInArrow(_windows(bucket_limit), "key long, row long, start long, end long")
     windows = checkpoint(windows)
     large = windows.where("key is not null")

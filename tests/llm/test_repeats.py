@@ -36,7 +36,7 @@ def made_up(prose):
     return rows
 
 
-@pytest.mark.parametrize("limit", [20_000, 3])
+@pytest.mark.parametrize("limit", [500_000, 3])
 def test_equal_to_all_strings_of_400_bytes(spark, documents, prose, limit):
     rows = made_up(prose)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10 if limit < 10 else 10_000)
