@@ -1,9 +1,9 @@
-"""Byte-pair encoding of whole texts through a table of distinct words, and decoding.
+"""Byte-pair encoding of whole texts through tables of distinct words, and decoding.
 
-Texts are cut into blocks.  A block keeps each of its words once, and every document as a sequence of
-word numbers.  The words of all blocks are brought together by word, so each distinct word is encoded
-once; its token ids go back to the blocks that asked, and the documents are put together by position.
-What is shuffled is a block's distinct words and its numbers, not every word of every text.
+Texts are split into words where Spark reads them.  The words of a partition form a table that has each
+distinct word once, with its token ids; a text's ids are those of its words, joined by position.  Nothing is
+shuffled: most distinct words of a corpus occur in few texts, so one table for all would move more rows to and
+fro than it saves in encoding.
 """
 
 from __future__ import annotations
@@ -16,19 +16,16 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from carepulse.functions.lineage import checkpoint
-
 #: How the tokenizer file splits normalized text into words.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 #: Characters beyond these are left to the tokenizer's own normalizer and splitter.
 COMMON = re.compile("[\x00-\x1b\x20-\x84\x86-ɏ]*")
-BLOCK_CHARS = 1 << 23
+BLOCK_ROWS = 512
 
 
 @lru_cache(maxsize=4)
@@ -55,89 +52,54 @@ def split_words(text: str, tokenizer: Tokenizer) -> list[str]:
     return [text[a:b] for _, (a, b) in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
 
-def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each row's id and ``ids``, its token ids as little-endian unsigned 32-bit integers.
+class WordTable:
+    """Distinct words with their token ids, all ids in one array."""
 
-    No special tokens are added; those written in a text are kept as such.  A NULL or empty text has no
-    ids.  Repeated rows and NULL ids stay.  Other columns are not read.
-    """
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer = tokenizer
+        self.numbers: dict[str, int] = {}
+        self.starts = self.lengths = np.empty(0, np.int64)
+        self.ids = np.empty(0, "<u4")
 
-    def block(number: int, keys: list, sizes: list[int], words: dict[str, int], codes: list[int]) -> pa.RecordBatch:
-        packed = pa.compress(np.array(codes, np.uint32).tobytes(), "zstd", asbytes=True)
-        arrays = [pa.array([TaskContext.get().partitionId() << 32 | number], pa.int64()), pa.array([keys], pa.list_(id_type[0])),
-                  pa.array([sizes], pa.list_(pa.int32())), pa.array([list(words)], pa.list_(pa.string())), pa.array([packed], pa.binary())]
-        return pa.RecordBatch.from_arrays(arrays, ["block", "keys", "sizes", "words", "codes"])
+    def add(self, words: list[str]) -> None:
+        """Encodes words that aren't in the table yet."""
+        encoded = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words)), strict=True))
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in encoded for i in ids), "<u4", int(lengths.sum()))])
 
-    id_type: list[pa.DataType] = []
+    def joined(self, words: list[str]) -> np.ndarray:
+        """The ids of a sequence of words, each at its position."""
+        part = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        n = self.lengths[part]
+        after = np.cumsum(n)
+        return self.ids[np.repeat(self.starts[part] - after + n, n) + np.arange(after[-1] if len(after) else 0)]
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, number, chars = load_tokenizer(tokenizer_file), 0, 0
-        keys, sizes, words, codes = [], [], {}, []
-        for batch in batches:
-            id_type[:] = [batch.column(0).type]
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                text = text.as_py() or ""
-                found = split_words(text, tokenizer)
-                codes.extend([words.setdefault(w, len(words)) for w in found])
-                keys.append(key)
-                sizes.append(len(found))
-                chars += len(text) + 16
-                if chars >= BLOCK_CHARS:
-                    yield block(number, keys, sizes, words, codes)
-                    number, chars = number + 1, 0
-                    keys, sizes, words, codes = [], [], {}, []
-        if keys:
-            yield block(number, keys, sizes, words, codes)
+
+def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", table_words: int = 1_000_000) -> DataFrame:
+    """Each row's id and ``ids``, its token ids as little-endian unsigned 32-bit integers.
+
+    No special tokens are added; those written in a text are kept as such.  A NULL or empty text has no
+    ids.  Repeated rows and NULL ids stay.  Other columns are not read.  A table of over ``table_words``
+    words is begun anew, so that memory stays bounded.
+    """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, word, ids = load_tokenizer(tokenizer_file), None, b""
-        for batch in batches:
-            words = batch.column(0).to_pylist()
-            new = [w for before, w in zip([word, *words], words, strict=False) if w != before]
-            table = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True)}
-            table.setdefault(word, ids)
-            yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), pa.array([table[w] for w in words], pa.binary())], ["block", "pos", "ids"])
-            word, ids = words[-1], table[words[-1]]
-
-    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head, ids = None, []
+        tokenizer = load_tokenizer(tokenizer_file)
+        table = WordTable(tokenizer)
         for batch in batches:
-            positions = batch.column("pos").to_numpy()
-            values = batch.column("ids").to_pylist()
-            heads = [*np.flatnonzero(positions < 0).tolist(), len(positions)]
-            ids.extend(values[: heads[0]])
-            for start, end in zip(heads[:-1], heads[1:], strict=True):
-                if head:
-                    yield from documents(head, ids)
-                head, ids = batch.slice(start, 1), values[start + 1: end]
-        if head:
-            yield from documents(head, ids)
-
-    def documents(head: pa.RecordBatch, ids: list[bytes]) -> Iterator[pa.RecordBatch]:
-        """Puts a block's documents together: the ids of word number c stand at each place that has c."""
-        sizes = head.column("sizes")[0].values.to_numpy()
-        codes = np.frombuffer(pa.decompress(head.column("codes")[0].as_py(), int(sizes.sum()) * 4, "zstd", asbytes=True), np.uint32)
-        flat, lengths = np.frombuffer(b"".join(ids), "<u4"), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        starts, keys = np.cumsum(lengths) - lengths, head.column("keys")[0].values
-        ends = np.cumsum(sizes)
-        for first in range(0, len(sizes), 256):
-            last = min(first + 256, len(sizes))
-            part = codes[ends[first] - sizes[first]: ends[last - 1]]
-            n = lengths[part]
-            after = np.cumsum(n)
-            tokens = flat[np.repeat(starts[part] - after + n, n) + np.arange(after[-1] if len(after) else 0)]
-            cuts = np.concatenate([[0], after])[np.concatenate([[0], np.cumsum(sizes[first:last])])]
-            out = [tokens[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([keys.slice(first, last - first), pa.array(out, pa.binary())], [id_col, "ids"])
+            for at in range(0, batch.num_rows, BLOCK_ROWS):
+                part = batch.slice(at, BLOCK_ROWS)
+                words = [split_words(t.as_py() or "", tokenizer) for t in part.column(1)]
+                if len(table.numbers) > table_words:
+                    table = WordTable(tokenizer)
+                table.add(list({w: None for found in words for w in found if w not in table.numbers}))
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([table.joined(w).tobytes() for w in words], pa.binary())], [id_col, "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    coded = checkpoint(docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text")).mapInArrow(
-        blocks, f"block long, keys array<{kind}>, sizes array<int>, words array<string>, codes binary"))
-    words = coded.select("block", F.posexplode("words").alias("pos", "word")).select("word", "block", "pos")
-    ids = words.repartition("word").sortWithinPartitions("word").mapInArrow(encoded, "block long, pos int, ids binary")
-    heads = coded.select("block", F.lit(-1).alias("pos"), F.lit(None).cast("binary").alias("ids"), "keys", "sizes", "codes")
-    both = heads.unionByName(ids, allowMissingColumns=True)
-    return both.repartition("block").sortWithinPartitions("block", "pos").mapInArrow(joined, f"`{id_col}` {kind}, ids binary")
+    return docs.select(F.col(id_col), F.col(text_col).alias("_text")).mapInArrow(encoded, f"`{id_col}` {kind}, ids binary")
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -19,10 +19,11 @@ def path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def test_ids_and_text_equal_the_tokenizers(documents, prose, path, monkeypatch):
-    monkeypatch.setattr(bpe, "BLOCK_CHARS", 20_000)
+@pytest.mark.parametrize("table_words", [1_000_000, 50])
+def test_ids_and_text_equal_the_tokenizers(documents, prose, path, monkeypatch, table_words):
+    monkeypatch.setattr(bpe, "BLOCK_ROWS", 8)
     rows = TEXTS + [prose(n, n) for n in range(1, 600, 7)]
-    got = {r.doc_id: r for r in bpe.decode(bpe.encode(documents(rows), path), path).collect()}
+    got = {r.doc_id: r for r in bpe.decode(bpe.encode(documents(rows), path, table_words=table_words), path).collect()}
     tokenizer = Tokenizer.from_file(path)
     assert len(got) == len(rows)
     for i, text in enumerate(rows):
