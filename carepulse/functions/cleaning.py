@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shapes accepted as times after the fraction is cut and 'T'/'Z' are removed.
-_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
-_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_INTEGER_SHAPE = r"^[+-]?[0-9]+$"
+_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
 
 # Payer names that are rewritten before the general label rule applies.
 NO_INSURANCE_NAME = "No Insurance"
@@ -53,7 +53,7 @@ def parse_date(c: Column) -> Column:
 
 def strip_trailing_digits(c: Column) -> Column:
     """Remove trailing digits only (``A1na2`` -> ``A1na``); an empty result is NULL."""
-    return F.nullif(F.regexp_replace(c, r"[0-9]+$", ""), F.lit(""))
+    return F.nullif(F.regexp_replace(c, r"[0-9]+\z", ""), F.lit(""))
 
 
 def proper_case(c: Column) -> Column:

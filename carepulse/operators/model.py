@@ -396,27 +396,28 @@ def build_model(staged: Mapping[str, DataFrame], members: DataFrame | None = Non
     def candidates() -> DataFrame:
         return model_encounter_candidates(staged["encounters"], patients(), start, end)
 
-    @cache
-    def encounters() -> DataFrame:
-        return keep(build_encounters(candidates(), staged["organizations"], staged["providers"], staged["payers"]))
+    known = _not_null(staged["organizations"], "organizations")
+    stg_organizations, unnamed = staged["organizations"].filter(known), staged["organizations"].filter(~known)
 
     @cache
-    def orgs_all() -> DataFrame:
-        return build_organizations(staged["organizations"], encounters())
+    def encounters() -> DataFrame:
+        """A link to a quarantined organization is dropped like one to an unknown organization."""
+        return keep(build_encounters(candidates(), stg_organizations, staged["providers"], staged["payers"]))
 
     @cache
     def organizations() -> DataFrame:
-        return keep(orgs_all().filter(_not_null(orgs_all(), "organizations")))
+        return keep(build_organizations(stg_organizations, encounters()))
 
     @cache
     def payers() -> DataFrame:
         return keep(build_payers(staged["payers"]))
 
     def quarantine() -> DataFrame:
+        used = candidates().select(F.col("organization").alias("org_source_id"))
         rows = _quarantine_rows(candidates().filter(time_order_violations(candidates())), "encounters",
                                 "stop_before_start")
         rows = rows.unionByName(
-            _quarantine_rows(orgs_all().filter(~_not_null(orgs_all(), "organizations")), "organizations", "not_null"))
+            _quarantine_rows(build_organizations(unnamed, used), "organizations", "not_null"))
         for table in ("conditions", "procedures", "medications"):
             rows = rows.unionByName(_quarantine_rows(_child_nulls(staged[table], patients(), table), table, "not_null"))
         return rows

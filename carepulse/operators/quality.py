@@ -236,6 +236,31 @@ def find_model_orphans(model: ClinicalModel, references: tuple = MODEL_REFERENCE
     return out
 
 
+#: Source key of each model table that others refer to.
+PARENT_KEYS = {"patients": "patient_source_id", "organizations": "org_source_id", "providers": "provider_source_id",
+               "payers": "payer_source_id", "encounters": "encounter_source_id"}
+
+
+def link_counts(model: ClinicalModel) -> DataFrame:
+    """Rows with a link, without one, and with one that names no parent, per foreign key of the model."""
+    tables, out = model.tables(), None
+    for child, df in tables.items():
+        for parent, key in PARENT_KEYS.items():
+            if child == parent or key not in df.columns:
+                continue
+            links = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+            parents = tables[parent].select(F.col(key).alias("_parent")).distinct()
+            counts = links.join(parents, links[key] == parents["_parent"], "left").select(
+                F.lit(child).alias("child_table"), F.lit(parent).alias("parent_table"),
+                *[F.when(c, F.col("rows")).otherwise(0).alias(n) for n, c in (
+                    ("linked", F.col(key).isNotNull()), ("unlinked", F.col(key).isNull()),
+                    ("orphans", F.col(key).isNotNull() & F.col("_parent").isNull()))])
+            one = counts.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("linked", "unlinked", "orphans")]).select(
+                F.lit(child).alias("child_table"), F.lit(parent).alias("parent_table"), "*")
+            out = one if out is None else out.unionByName(one)
+    return out
+
+
 def model_key_violations(model: ClinicalModel) -> DataFrame:
     """Surrogate keys that are NULL or repeated, per table."""
     out = None

@@ -10,12 +10,11 @@ from carepulse.functions.lineage import shared_checkpoint_dir
 from carepulse.operators.staging import ENTITIES, stage
 from carepulse.sources.raw import RawExtracts
 
-OUTPUT_DIR_CONF = "carepulse.output.dir"
+OUTPUT_DIR_CONF = "spark.carepulse.output.dir"
 
 
-# Staged plans per (application, folder, format, entity).  A delivery of raw
-# extracts is an immutable folder, so its staged plan can be reused by every
-# job of the session; a new delivery is a new folder and gets new plans.
+# Plans per application and delivery, reused by every job of the session.  The
+# key holds the size and age of the extracts, so a rewritten one gets new plans.
 _PLANS: dict[tuple, object] = {}
 
 
@@ -27,6 +26,13 @@ def session_plan(spark: SparkSession, key: tuple, build):
     return _PLANS[full]
 
 
+def delivery_stamp(spark: SparkSession, folder: str) -> tuple:
+    """Name, size and age of everything directly in a delivery's folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))
+
+
 class StagedExtracts(Mapping):
     """Staged view of every extract under ``source_dir`` (lazy DataFrames, plans reused per session)."""
 
@@ -39,7 +45,7 @@ class StagedExtracts(Mapping):
     def __getitem__(self, entity: str) -> DataFrame:
         if entity not in ENTITIES:
             raise KeyError(entity)
-        return session_plan(self.spark, ("staged", self.root, self.fmt, entity),
+        return session_plan(self.spark, ("staged", self.root, delivery_stamp(self.spark, self.root), self.fmt, entity),
                             lambda: stage(self.raw.read(entity), entity))
 
     def __iter__(self) -> Iterator[str]:
@@ -52,13 +58,14 @@ class StagedExtracts(Mapping):
 def output_root(spark: SparkSession) -> str:
     """Shared folder for job outputs and streaming state.
 
-    ``carepulse.output.dir`` if the session sets it, else a folder under the
+    ``spark.carepulse.output.dir`` if the session sets it, else a folder under the
     cluster's ``spark.checkpoint.dir``.  One of the two must be configured;
     the library never falls back to a machine-local folder.
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
-        checkpoint = shared_checkpoint_dir(spark)
+        # The configured folder stays the same from one application to the next.
+        checkpoint = spark.conf.get("spark.checkpoint.dir", None) or shared_checkpoint_dir(spark)
         if not checkpoint:
             raise RuntimeError(f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a shared folder")
         root = checkpoint.rstrip("/") + "/carepulse"

@@ -8,6 +8,8 @@ of that report.  All work is lazy until the caller acts on the result.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,10 @@ from carepulse.operators import dashboard as db
 from carepulse.operators import model as mdl
 from carepulse.operators import quality as dq
 from carepulse.operators import reports as rp
+from carepulse.operators import utilization as ut
 from carepulse.operators.records import PatientRecords, build_patient_records
 from carepulse.plans import pipeline as pl
-from carepulse.plans.inputs import StagedExtracts, output_root, session_plan
+from carepulse.plans.inputs import StagedExtracts, delivery_stamp, output_root, session_plan
 from carepulse.sources.store import TableStore, new_version
 from carepulse.streaming import live
 
@@ -71,6 +74,26 @@ def stage_procedures(spark: SparkSession, source_dir: str) -> DataFrame:
     return _staged(spark, source_dir, "procedures")
 
 
+def stage_careplans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed care plan extract."""
+    return _staged(spark, source_dir, "careplans")
+
+
+def stage_devices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed device extract; device identifiers stay text."""
+    return _staged(spark, source_dir, "devices")
+
+
+def stage_imaging_studies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed imaging study extract."""
+    return _staged(spark, source_dir, "imaging_studies")
+
+
+def stage_immunizations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed immunization extract."""
+    return _staged(spark, source_dir, "immunizations")
+
+
 def stage_payer_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed payer coverage history."""
     return _staged(spark, source_dir, "payer_transitions")
@@ -120,7 +143,7 @@ def clinical_model(spark: SparkSession, source_dir: str, cohort_size: int | None
                                        cohort_size)
         return mdl.build_model(staged, members, materialize=_checkpoint)
 
-    return session_plan(spark, ("model", source_dir.rstrip("/"), cohort_size), build)
+    return session_plan(spark, ("model", source_dir.rstrip("/"), delivery_stamp(spark, source_dir), cohort_size), build)
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -248,7 +271,7 @@ def department_utilization_cohort(spark: SparkSession, source_dir: str) -> DataF
 
 def patient_records(spark: SparkSession, source_dir: str) -> PatientRecords:
     """Records of every model patient as of 2019-01-01."""
-    return session_plan(spark, ("records", source_dir.rstrip("/")),
+    return session_plan(spark, ("records", source_dir.rstrip("/"), delivery_stamp(spark, source_dir)),
                         lambda: build_patient_records(clinical_model(spark, source_dir)))
 
 
@@ -459,6 +482,39 @@ def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
                                patient_records(spark, source_dir).documents())
 
 
+def check_model_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Linked, unlinked and orphaned rows per foreign key of the model, after loading it."""
+    return dq.link_counts(pl.load_model(spark, source_dir, f"{output_root(spark)}/clinical_model").model)
+
+
+# ---------------------------------------------------------------- utilization
+
+
+def organization_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All organization names by encounters, with patients, visits per patient and revenue."""
+    return ut.organization_ranking(clinical_model(spark, source_dir))
+
+
+def organization_activity_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """High, normal or low activity of every organization name."""
+    return ut.organization_activity_levels(clinical_model(spark, source_dir))
+
+
+def payer_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encounters, medications, claims and coverage per payer."""
+    return ut.payer_utilization(clinical_model(spark, source_dir))
+
+
+def readmissions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inpatient discharges per organization name, and how many led to another stay within 30 days."""
+    return ut.readmissions(clinical_model(spark, source_dir))
+
+
+def peak_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Most encounters in progress at one moment per organization."""
+    return ut.peak_occupancy(clinical_model(spark, source_dir))
+
+
 # ---------------------------------------------------------------- loads and publishing
 
 
@@ -506,8 +562,11 @@ def _events_path(source_dir: str) -> str:
 
 
 def _run_live(spark: SparkSession, name: str, source_dir: str, counter, keys: list[str]) -> DataFrame:
-    """Run one live counter over the feed until the present events are processed; return its totals."""
-    root = _job_root(spark, "live")
+    """Run one live counter over the feed until the present events are processed; return its totals.
+
+    A feed keeps its folder, so the next run goes on where this one stopped.
+    """
+    root = f"{output_root(spark)}/live/{hashlib.sha256(source_dir.rstrip('/').encode()).hexdigest()[:16]}"
     events = live.unique_events(live.read_event_stream(spark, _events_path(source_dir)))
     query, handle = live.run_counter(spark, name, counter(events), keys, root)
     handle.awaitTermination()

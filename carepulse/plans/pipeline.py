@@ -1,14 +1,13 @@
 """End-to-end jobs that write: model loads, record publishing, summaries and snapshots.
 
 Each write goes to a new version of a versioned table (see
-``carepulse.sources.store``), so a full refresh replaces what readers see
-and a rerun of the same input yields identical tables.  Downstream steps
+``carepulse.sources.store``); the tables of a load are committed together, so readers
+see either the model before it or all of the new one.  Downstream steps
 read the written tables back, which cuts the lineage at each layer.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +23,6 @@ from carepulse.operators.records import PatientRecords, build_patient_records
 from carepulse.plans.inputs import StagedExtracts
 from carepulse.sources.store import TableStore, publish_snapshot, upsert
 
-WRITE_CONCURRENCY = 4
-
 # Clustering of each written table: rows sorted by these columns inside files.
 TABLE_SORT = {
     "patients": ["patient_source_id"],
@@ -61,7 +58,7 @@ def table_counts(model: mdl.ClinicalModel) -> DataFrame:
 
 
 def load_model(spark: SparkSession, source_dir: str, root: str, cohort_size: int | None = None,
-               version: str | None = None) -> LoadResult:
+               version: str | None = None, fmt: str = "parquet") -> LoadResult:
     """Stage, build, validate and write the ten-table model under ``root``.
 
     ``cohort_size`` selects the seeded cohort instead of every window
@@ -72,7 +69,7 @@ def load_model(spark: SparkSession, source_dir: str, root: str, cohort_size: int
     Key uniqueness and orphan checks must pass before anything is written;
     quarantined rows are written beside the tables.
     """
-    staged = StagedExtracts(spark, source_dir)
+    staged = StagedExtracts(spark, source_dir, fmt)
     members = None
     if cohort_size is not None:
         candidates = co.candidate_patients(co.window_encounters(staged["encounters"]))
@@ -81,12 +78,7 @@ def load_model(spark: SparkSession, source_dir: str, root: str, cohort_size: int
     dq.validate_model(model)
     store = TableStore(spark, root, version)
     outputs = {**model.tables(), "quarantine": model.quarantine}
-    # The tables are independent once materialized, so their writes run as
-    # concurrent Spark jobs sharing the executors.
-    with ThreadPoolExecutor(max_workers=WRITE_CONCURRENCY) as pool:
-        futures = [pool.submit(store.write, name, df, None, TABLE_SORT.get(name)) for name, df in outputs.items()]
-        for f in futures:
-            f.result()
+    store.write_all(outputs, TABLE_SORT)
     written = read_model(store, store.version)
     return LoadResult(store, written, table_counts(written))
 
@@ -122,18 +114,17 @@ def refresh_snapshot(records: PatientRecords, store: TableStore, mode: str = "re
 def nightly_refresh(spark: SparkSession, source_dir: str, root: str, version: str | None = None) -> DataFrame:
     """Raw extracts to model, records, operational and analytics records and snapshot, in order.
 
-    Fails if the records do not reconcile with the model.  Returns the
-    published snapshot.
+    Fails before anything is published if the records do not reconcile with the
+    model.  Returns the published snapshot.
     """
     loaded = load_model(spark, source_dir, f"{root}/model", version=version)
     store = TableStore(spark, f"{root}/published", loaded.store.version)
     records = build_patient_records(loaded.model)
     docs = publish_records(records, store)
-    stored = PatientRecords.from_documents(docs)
-    publish_operational_metrics(loaded.model, stored, store)
-    publish_analytics_summary(stored, store)
-    snapshot = refresh_snapshot(stored, store, "replace")
     gaps = dq.reconcile_counts(StagedExtracts(spark, source_dir)["patients"], loaded.model, docs).first()
     if gaps["missing_documents"] or gaps["extra_documents"]:
         raise dq.ValidationError(f"records do not reconcile with the model: {gaps.asDict()}")
-    return snapshot
+    stored = PatientRecords.from_documents(docs)
+    publish_operational_metrics(loaded.model, stored, store)
+    publish_analytics_summary(stored, store)
+    return refresh_snapshot(stored, store, "replace")

@@ -1,23 +1,26 @@
-"""File-backed stores: versioned tables, keyed upserts and snapshot publishing.
-
-Parquet has no in-place update, so every write produces a new *version* of a
-table under ``<root>/<name>/version=<v>/`` and readers see only the newest
-complete version.  A full refresh therefore replaces what readers see
-without deleting earlier data, a failed write leaves the previous version
-visible (uncommitted task output stays in Spark's hidden staging folders),
-and rewriting the same version id (a retried run) replaces only that
-version's own folder through dynamic partition overwrite.
+"""File-backed stores: committed table versions, keyed upserts and snapshot publishing.
+
+Parquet has no in-place update, so every write makes new files, and a commit record written last names
+them.  Readers see only what the newest record names: a write that stops halfway leaves the tables before it
+readable as a whole, tables that are committed together change together, and nothing is overwritten.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-VERSION_COLUMN = "version"
+#: One row per table of a commit; the schema lets a table without rows be read.
+COMMITS = "version string, committed timestamp, name string, folder string, fields string"
+WRITE_CONCURRENCY = 4
 
 
 def new_version() -> str:
@@ -34,50 +37,50 @@ class TableStore:
         self.root = root.rstrip("/")
         self.version = version or new_version()
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
-              sort_by: list[str] | None = None) -> None:
-        """Write ``df`` as this store's version of ``name``.
+    def write(self, name: str, df: DataFrame, sort_by: list[str] | None = None) -> None:
+        """Write and commit ``df`` as this store's version of ``name``.
 
-        ``sort_by`` clusters rows inside files so Parquet statistics prune
-        point lookups; ``partition_by`` adds directory partitions below the
-        version.
+        ``sort_by`` clusters rows inside files so Parquet statistics prune point lookups.
         """
-        out = df.withColumn(VERSION_COLUMN, F.lit(self.version))
-        if sort_by:
-            out = out.sortWithinPartitions(*sort_by)
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(VERSION_COLUMN, *(partition_by or []))
-         .parquet(self.path(name)))
+        self.write_all({name: df}, {name: sort_by})
 
-    def read(self, name: str, version: str | None = None) -> DataFrame:
-        """The newest version of ``name`` (or the given one), without the version column.
+    def write_all(self, tables: Mapping[str, DataFrame], sort_by: Mapping[str, list[str] | None] | None = None) -> None:
+        """Write tables as concurrent Spark jobs and commit them together."""
+        def save(name: str) -> tuple:
+            df, order = tables[name], (sort_by or {}).get(name)
+            folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
+            (df.sortWithinPartitions(*order) if order else df).write.parquet(folder)
+            return self.version, dt.datetime.now(), name, folder, df.schema.json()
 
-        The version filter is on a directory partition column, so Spark reads
-        only that version's files.
-        """
-        df = self.spark.read.parquet(self.path(name))
-        if version is None:
-            version = self.latest_version(df)
-        return df.filter(F.col(VERSION_COLUMN) == F.lit(version)).drop(VERSION_COLUMN)
-
-    @staticmethod
-    def latest_version(df: DataFrame) -> str:
-        """Newest version present, from the file listing Spark made to plan the scan."""
-        marker = f"/{VERSION_COLUMN}="
-        versions = {f.split(marker, 1)[1].split("/", 1)[0] for f in df.inputFiles() if marker in f}
-        if not versions:
-            raise FileNotFoundError("no committed version")
-        return max(versions)
+        with ThreadPoolExecutor(max_workers=WRITE_CONCURRENCY) as pool:
+            rows = list(pool.map(save, tables))
+        self.spark.createDataFrame(rows, COMMITS).coalesce(1).write.mode("append").parquet(self._commits())
+
+    def read(self, name: str, version: str | None = None) -> DataFrame:
+        """The newest committed ``name``, or that of the given version."""
+        found = self._newest(name, version)
+        if found is None:
+            raise FileNotFoundError(f"no committed version of {name} in {self.root}")
+        return self.spark.read.schema(StructType.fromJson(json.loads(found["fields"]))).parquet(found["folder"])
 
     def exists(self, name: str) -> bool:
+        """Whether ``name`` was ever committed; a store that can't be read raises its error."""
+        return self._newest(name, None) is not None
+
+    def _commits(self) -> str:
+        return f"{self.root}/commits"
+
+    def _newest(self, name: str, version: str | None):
         try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except Exception:
-            return False
+            commits = self.spark.read.parquet(self._commits())
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        mine = commits.where(F.col("name") == name)
+        if version is not None:
+            mine = mine.where(F.col("version") == version)
+        return mine.orderBy(F.desc("version"), F.desc("committed")).first()
 
 
 def upsert(target: DataFrame, updates: DataFrame, keys: list[str] | str = "_id") -> DataFrame:

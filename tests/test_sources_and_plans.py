@@ -76,4 +76,5 @@ def test_written_model_pushes_filters_and_prunes(spark, data_root, scratch):
     plan = _plan(q)
     assert "PushedFilters: [IsNotNull(patient_source_id), EqualTo(patient_source_id,x)]" in plan
     assert "ReadSchema: struct<encounter_source_id:string,patient_source_id:string,start:timestamp_ntz>" in plan
-    assert "PartitionFilters: [isnotnull(version" in plan
+    again = pl.load_model(spark, f"{data_root}/sf0.001", f"{scratch}/model").store.read("encounters")
+    assert not set(again.inputFiles()) & set(enc.inputFiles()) and again.count() == enc.count()
