@@ -25,7 +25,8 @@ from tokenizers import Tokenizer
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 #: Characters beyond these are left to the tokenizer's own normalizer and splitter.
 COMMON = re.compile("[\x00-\x1b\x20-\x84\x86-ɏ]*")
-BLOCK_ROWS = 512
+#: Texts, and words, that are worked on at once.
+BLOCK_ROWS, BLOCK_WORDS = 128, 4096
 
 
 @lru_cache(maxsize=4)
@@ -62,13 +63,14 @@ class WordTable:
         self.ids = np.empty(0, "<u4")
 
     def add(self, words: list[str]) -> None:
-        """Encodes words that aren't in the table yet."""
-        encoded = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        """Encodes words that aren't in the table yet, a few at a time: an encoding holds far more than its ids."""
+        encoded = [np.array(e.ids, "<u4") for at in range(0, len(words), BLOCK_WORDS)
+                   for e in self.tokenizer.encode_batch_fast(words[at: at + BLOCK_WORDS], add_special_tokens=False)]
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
         self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words)), strict=True))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in encoded for i in ids), "<u4", int(lengths.sum()))])
+        self.ids = np.concatenate([self.ids, *encoded])
 
     def joined(self, words: list[str]) -> np.ndarray:
         """The ids of a sequence of words, each at its position."""
@@ -78,7 +80,7 @@ class WordTable:
         return self.ids[np.repeat(self.starts[part] - after + n, n) + np.arange(after[-1] if len(after) else 0)]
 
 
-def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", table_words: int = 1_000_000) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", table_words: int = 250_000) -> DataFrame:
     """Each row's id and ``ids``, its token ids as little-endian unsigned 32-bit integers.
 
     No special tokens are added; those written in a text are kept as such.  A NULL or empty text has no
@@ -114,8 +116,10 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
         pieces = np.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], object)
         together = tokenizer.decoder.decode if tokenizer.decoder else " ".join
         for batch in batches:
-            found = [together(pieces[np.frombuffer(ids.as_py() or b"", "<u4")].tolist()) for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], [*batch.schema.names, "decoded"])
+            for at in range(0, batch.num_rows, BLOCK_ROWS):
+                part = batch.slice(at, BLOCK_ROWS)
+                found = [together(pieces[np.frombuffer(ids.as_py() or b"", "<u4")].tolist()) for ids in part.column("ids")]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.string())], [*part.schema.names, "decoded"])
 
     encoded = encoded.drop("decoded")
     schema = StructType([*encoded.schema, StructField("decoded", StringType())])

@@ -19,7 +19,7 @@ def path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-@pytest.mark.parametrize("table_words", [1_000_000, 50])
+@pytest.mark.parametrize("table_words", [250_000, 50])
 def test_ids_and_text_equal_the_tokenizers(documents, prose, path, monkeypatch, table_words):
     monkeypatch.setattr(bpe, "BLOCK_ROWS", 8)
     rows = TEXTS + [prose(n, n) for n in range(1, 600, 7)]
