@@ -105,7 +105,7 @@ class SmallWorld:
         return np.fromiter(near, np.int64, len(near))
 
     def audit(self, least: float, queries: int = 200, recall: float = 0.99) -> None:
-        """Widens the beam until random rows find what comparing all rows finds; a beam as wide as the shard does."""
+        """Widens the beam, at most to the shard's size, until random rows find nearly all that comparing all rows finds."""
         rows = np.random.default_rng(1).permutation(len(self.vectors))[:queries]
         true = int((self.vectors[rows] @ self.vectors.T >= least).sum())
         while self.beam < len(self.vectors) and sum(len(self.within(self.vectors[r], least)) for r in rows) < recall * true:
