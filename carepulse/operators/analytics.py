@@ -169,7 +169,7 @@ def extreme_cost_patients(records: PatientRecords, threshold: float = EXTREME_CO
     chronic = (records.conditions.join(top.select("_id"), "_id", "left_semi")
                .groupBy("_id").agg(F.sum(_contains_any(F.col("description"), terms, False).cast("int"))
                                    .alias("chronic_count")))
-    encounters = (records.encounters.join(top.select("_id"), "_id", "left_semi")
+    encounters = (records.visits.join(top.select("_id"), "_id", "left_semi")
                   .groupBy("_id").agg(F.count(F.lit(1)).alias("total_encounters")))
     return (
         top.join(chronic, "_id", "left").join(encounters, "_id", "left")
@@ -233,7 +233,7 @@ def chronic_burden(records: PatientRecords, min_count: int = 2, k: int | None =
 
 def monthly_trend(records: PatientRecords, months: int = 12) -> DataFrame:
     """Encounters and claims per calendar month; the earliest ``months`` months with data."""
-    enc = records.encounters.filter(F.col("start").isNotNull())
+    enc = records.visits.filter(F.col("start").isNotNull())
     return (
         enc.groupBy(F.year("start").alias("year"), F.month("start").alias("month"))
         .agg(F.count(F.lit(1)).alias("encounters"),

@@ -78,7 +78,7 @@ def executive_summary(records: PatientRecords, snapshot: DataFrame) -> DataFrame
     """Patients and high-cost percent from the snapshot; encounters, spend per patient, tracked organizations."""
     people = records.people.agg(
         F.count(F.lit(1)).alias("_records"), F.sum("total_expenses").alias("_expenses"))
-    encounters = records.encounters.agg(F.count(F.lit(1)).alias("total_encounters"))
+    encounters = records.visits.agg(F.count(F.lit(1)).alias("total_encounters"))
     tracked = snapshot.filter(F.col("metric") == "departments").agg(F.count(F.lit(1)).alias("tracked_organizations"))
     cents = (F.col("_expenses") * 100).cast("decimal(38,0)")
     return (

@@ -9,14 +9,13 @@ new location.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.functions.ranking import dense_rank_keys
-from carepulse.functions.numeric import surrogate_key
 from carepulse.operators import model as mdl
 from carepulse.operators.model import ClinicalModel
 
@@ -239,6 +238,9 @@ def find_model_orphans(model: ClinicalModel, references: tuple = MODEL_REFERENCE
 #: Source key of each model table that others refer to.
 PARENT_KEYS = {"patients": "patient_source_id", "organizations": "org_source_id", "providers": "provider_source_id",
                "payers": "payer_source_id", "encounters": "encounter_source_id"}
+#: Surrogate key that goes with each source key where other tables refer to it.
+LINK_KEYS = {"patient_source_id": "patient_id", "org_source_id": "organization_id", "provider_source_id": "provider_id",
+             "payer_source_id": "payer_id", "encounter_source_id": "encounter_id"}
 
 
 def link_counts(model: ClinicalModel) -> DataFrame:
@@ -278,6 +280,11 @@ def validate_model(model: ClinicalModel) -> None:
     keys = model_key_violations(model).limit(5).collect()
     if keys:
         raise ValidationError(f"surrogate key violations: {keys}")
+    validate_links(model)
+
+
+def validate_links(model: ClinicalModel) -> None:
+    """Raise if a foreign key of the model names no parent."""
     orphans = find_model_orphans(model).limit(5).collect()
     if orphans:
         raise ValidationError(f"dangling foreign keys: {orphans}")
@@ -289,50 +296,98 @@ class CascadeResult:
     report: DataFrame
 
 
-def delete_cascade(model: ClinicalModel, doomed_patients: DataFrame) -> CascadeResult:
+Save = Callable[[ClinicalModel], ClinicalModel]
+
+
+def _without(rows: DataFrame, gone: DataFrame, key: str) -> DataFrame:
+    return rows.join(gone, key, "left_anti").select(rows.columns)
+
+
+def _unlink(rows: DataFrame, gone: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose link to one of the ``gone`` parents (distinct source keys) is set to NULL."""
+    joined = rows.join(gone.select(F.col(key).alias("_gone")), F.col(key) == F.col("_gone"), "left")
+    link = (key, LINK_KEYS[key])
+    return joined.select(*[F.when(F.col("_gone").isNull(), F.col(c)).alias(c) if c in link else F.col(c) for c in rows.columns])
+
+
+def _deletion_report(before: Mapping[str, DataFrame], stay: Mapping[str, DataFrame], after: Mapping[str, DataFrame],
+                     links: Mapping[str, str]) -> DataFrame:
+    """Rows of each table before and after, and how many of those that stay lost a link.
+
+    ``links`` maps each column of the report to the source key that it counts.
+    """
+    report = None
+    for name in mdl.MODEL_TABLES:
+        held = {column: key for column, key in links.items() if key in stay[name].columns and key != PARENT_KEYS.get(name)}
+        counts = before[name].agg(F.count(F.lit(1)).alias("rows_before")).crossJoin(
+            after[name].agg(F.count(F.lit(1)).alias("rows_after"), *[F.count(key).alias(f"_{column}") for column, key in held.items()]))
+        if held:
+            counts = counts.crossJoin(stay[name].agg(*[F.count(key).alias(column) for column, key in held.items()]))
+        row = counts.select(F.lit(name).alias("table_name"), "rows_before", "rows_after", *[
+            (F.col(c) - F.col(f"_{c}") if c in held else F.lit(0).cast("long")).alias(c) for c in links])
+        report = row if report is None else report.unionByName(row)
+    return report
+
+
+def delete_cascade(model: ClinicalModel, doomed_patients: DataFrame, save: Save = lambda model: model) -> CascadeResult:
     """Delete patients and everything that cascades from them.
 
     Patients' encounters, appointments, conditions, procedures, medications
     and payer transitions go; remaining child rows that pointed at a deleted
     encounter keep their row with a NULL encounter link; parents stay.
-    ``doomed_patients`` holds ``patient_source_id``.
+    ``doomed_patients`` holds ``patient_source_id``.  ``save`` may write the new
+    tables and return them read back: the report then counts what was written.
     """
     doomed = doomed_patients.select("patient_source_id").distinct()
-    t = model.tables()
-    patients = t["patients"].join(doomed, "patient_source_id", "left_anti")
-    encounters = t["encounters"].join(doomed, "patient_source_id", "left_anti")
-    gone_enc = t["encounters"].join(doomed, "patient_source_id", "left_semi").select("encounter_source_id")
-    appointments = t["appointments"].join(gone_enc, "encounter_source_id", "left_anti") \
-        .join(doomed, "patient_source_id", "left_anti")
-
-    def children(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-        kept = df.join(doomed, "patient_source_id", "left_anti")
-        flag = gone_enc.select("encounter_source_id", F.lit(True).alias("_gone"))
-        linked = kept.join(flag, "encounter_source_id", "left")
-        nulled = F.coalesce(F.col("_gone"), F.lit(False))
-        out = (linked.withColumn("encounter_source_id", F.when(nulled, F.lit(None)).otherwise(F.col("encounter_source_id")))
-               .withColumn("encounter_id", surrogate_key(F.col("encounter_source_id")))
-               .withColumn("_nulled", nulled))
-        return out.drop("_gone", "_nulled").select(df.columns), out.agg(F.count_if("_nulled").alias("n"))
-
-    conditions, c_null = children(t["conditions"])
-    procedures, p_null = children(t["procedures"])
-    medications, m_null = children(t["medications"])
-    transitions = t["payer_transitions"].join(doomed, "patient_source_id", "left_anti")
-    new = model.replace(patients=patients, encounters=encounters, appointments=appointments,
-                        conditions=conditions, procedures=procedures, medications=medications,
-                        payer_transitions=transitions)
-    nulled = {"conditions": c_null, "procedures": p_null, "medications": m_null}
-    report = None
-    for name in mdl.MODEL_TABLES:
-        before = t[name].agg(F.count(F.lit(1)).alias("rows_before"))
-        after = new.tables()[name].agg(F.count(F.lit(1)).alias("rows_after"))
-        n = nulled[name].select(F.col("n").alias("rows_nulled")) if name in nulled else \
-            before.select(F.lit(0).cast("long").alias("rows_nulled"))
-        row = before.crossJoin(after).crossJoin(n).select(
-            F.lit(name).alias("table_name"), "rows_before", "rows_after", F.col("rows_nulled").cast("long"))
-        report = row if report is None else report.unionByName(row)
-    return CascadeResult(new, report)
+    before = model.tables()
+    gone = before["encounters"].join(doomed, "patient_source_id", "left_semi").select("encounter_source_id").distinct()
+    stay = {name: _without(df, doomed, "patient_source_id") if "patient_source_id" in df.columns else df
+            for name, df in before.items()}
+    stay["appointments"] = _without(stay["appointments"], gone, "encounter_source_id")
+    unlinked = {name: _unlink(stay[name], gone, "encounter_source_id") for name in ("conditions", "procedures", "medications")}
+    new = save(model.replace(**{**stay, **unlinked}))
+    return CascadeResult(new, _deletion_report(before, stay, new.tables(), {"rows_nulled": "encounter_source_id"}))
+
+
+def delete_parents(model: ClinicalModel, organizations: DataFrame, providers: DataFrame, payers: DataFrame,
+                   save: Save = lambda model: model) -> CascadeResult:
+    """Delete organizations, providers and payers, given by their source keys.
+
+    Rows that refer to them stay and lose that link, but for the coverage history of a
+    payer, which goes with it.  ``save`` is that of ``delete_cascade``.
+    """
+    gone = {name: ids.select(PARENT_KEYS[name]).distinct()
+            for name, ids in (("organizations", organizations), ("providers", providers), ("payers", payers))}
+    before = model.tables()
+    stay = {name: _without(df, gone[name], PARENT_KEYS[name]) if name in gone else df for name, df in before.items()}
+    stay["payer_transitions"] = _without(stay["payer_transitions"], gone["payers"], "payer_source_id")
+    after = dict(stay)
+    for parent, ids in gone.items():
+        for child in ("providers", "encounters", "appointments", "medications"):
+            if child != parent and PARENT_KEYS[parent] in after[child].columns:
+                after[child] = _unlink(after[child], ids, PARENT_KEYS[parent])
+    new = save(model.replace(**after))
+    return CascadeResult(new, _deletion_report(before, stay, new.tables(), {
+        "organization_nulled": "org_source_id", "provider_nulled": "provider_source_id", "payer_nulled": "payer_source_id"}))
+
+
+def compare_models(model: ClinicalModel, other: ClinicalModel) -> DataFrame:
+    """Rows of each table of ``model``, and ``differing_rows``: those found in only one of the two models.
+
+    Surrogate keys are left out, so links compare by source key.  Empty text equals NULL; repeats count.
+    """
+    surrogates, out = {*MODEL_KEYS.values(), *LINK_KEYS.values()}, None
+    for name, df in model.tables().items():
+        columns = [F.when(F.col(c) != "", F.col(c)).alias(c) if kind == "string" else F.col(c)
+                   for c, kind in df.dtypes if c not in surrogates]
+        both = df.select(*columns, F.lit(1).alias("_here"), F.lit(0).alias("_there")).unionByName(
+            other.tables()[name].select(*columns, F.lit(0).alias("_here"), F.lit(1).alias("_there")))
+        counts = both.groupBy(*[c for c in df.columns if c not in surrogates]).agg(F.sum("_here").alias("_here"), F.sum("_there").alias("_there"))
+        row = counts.agg(F.coalesce(F.sum("_here"), F.lit(0)).alias("rows"),
+                         F.coalesce(F.sum(F.abs(F.col("_here") - F.col("_there"))), F.lit(0)).alias("differing_rows"))
+        row = row.select(F.lit(name).alias("table_name"), "rows", "differing_rows")
+        out = row if out is None else out.unionByName(row)
+    return out
 
 
 def deceased_patients(model: ClinicalModel) -> DataFrame:
@@ -340,8 +395,11 @@ def deceased_patients(model: ClinicalModel) -> DataFrame:
     return model.patients.filter(F.col("deathdate").isNotNull()).select("patient_source_id")
 
 
-def rekey_cascade(spark: SparkSession, model: ClinicalModel) -> CascadeResult:
-    """Renumber organization keys densely (1, 2, ... by source id) and carry them to referencing rows."""
+def rekey_cascade(spark: SparkSession, model: ClinicalModel, save: Save = lambda model: model) -> CascadeResult:
+    """Renumber organization keys densely (1, 2, ... by source id) and carry them to referencing rows.
+
+    ``save`` is that of ``delete_cascade``.
+    """
     mapping = dense_rank_keys(spark, model.organizations.select("org_source_id"), "org_source_id", "new_org_id")
     lookup = mapping.select("org_source_id", "new_org_id")
 
@@ -351,8 +409,8 @@ def rekey_cascade(spark: SparkSession, model: ClinicalModel) -> CascadeResult:
 
     orgs = model.organizations.join(lookup, "org_source_id").withColumn("org_id", F.col("new_org_id")) \
         .select(model.organizations.columns)
-    new = model.replace(organizations=orgs, providers=carry(model.providers), encounters=carry(model.encounters),
-                        appointments=carry(model.appointments))
+    new = save(model.replace(organizations=orgs, providers=carry(model.providers), encounters=carry(model.encounters),
+                             appointments=carry(model.appointments)))
     counts = lookup
     for name in ("providers", "encounters", "appointments"):
         c = (new.tables()[name].filter(F.col("organization_id").isNotNull())

@@ -72,6 +72,12 @@ class PatientRecords:
     procedures: DataFrame
     medications: DataFrame
     as_of: str = AS_OF
+    #: Encounters without the names of organizations, providers and payers, for what needs no join.
+    visits: DataFrame | None = None
+
+    def __post_init__(self) -> None:
+        if self.visits is None:
+            self.visits = self.encounters
 
     # ------------------------------------------------------------ summary
 
@@ -81,7 +87,7 @@ class PatientRecords:
         Each entry table is reduced to one row per ``_id`` by partial
         aggregation before it is joined, so joins see one row per patient.
         """
-        enc = self.encounters.groupBy("_id").agg(
+        enc = self.visits.groupBy("_id").agg(
             F.count(F.lit(1)).alias("total_encounters"),
             F.sum("total_claim_cost").alias("calculated_costs"))
         counts = [
@@ -253,7 +259,17 @@ def build_patient_records(model: ClinicalModel, as_of: str = AS_OF) -> PatientRe
         F.col("patient_source_id").alias("_id"), "description", "start", F.col("stop").alias("end"),
         F.coalesce("base_cost", zero_money()).alias("base_cost"),
         F.coalesce("total_cost", zero_money()).alias("total_cost"))
-    return PatientRecords(people, encounters, conditions, procedures, medications, as_of)
+    visits = e.select(F.col("patient_source_id").alias("_id"), "start", F.coalesce("total_claim_cost", zero_money()).alias("total_claim_cost"))
+    return PatientRecords(people, encounters, conditions, procedures, medications, as_of, visits)
+
+
+def record_rows(docs: DataFrame) -> DataFrame:
+    """One flat row per record: id, names, how much history it has, and the whole record as JSON."""
+    name, summary = F.col("demographics.name"), F.col("clinical_summary")
+    return docs.select(
+        "_id", name["first"].alias("first"), name["last"].alias("last"),
+        *[summary[c].alias(c) for c in ("total_encounters", "total_conditions", "total_procedures", "total_medications")],
+        F.to_json(F.struct(*docs.columns), {"ignoreNullFields": "false"}).alias("record"))
 
 
 def get_patients(docs: DataFrame, ids: list[str] | DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from carepulse.operators import model as mdl
 from carepulse.operators import quality as dq
 from carepulse.operators import reports as rp
 from carepulse.operators import utilization as ut
-from carepulse.operators.records import PatientRecords, build_patient_records
+from carepulse.operators.records import PatientRecords, build_patient_records, get_patients, record_rows
 from carepulse.plans import pipeline as pl
 from carepulse.plans.inputs import StagedExtracts, delivery_stamp, output_root, session_plan
 from carepulse.sources.store import TableStore, new_version
@@ -280,6 +280,22 @@ def build_patient_records_job(spark: SparkSession, source_dir: str) -> DataFrame
     return patient_records(spark, source_dir).documents()
 
 
+def stored_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nested records of a delivery from their store; the first call for a delivery writes them."""
+    delivery = repr((source_dir.rstrip("/"), delivery_stamp(spark, source_dir)))
+    store = TableStore(spark, f"{output_root(spark)}/records/{hashlib.sha256(delivery.encode()).hexdigest()[:16]}")
+    if not store.exists("patient_records"):
+        pl.publish_records(patient_records(spark, source_dir), store)
+    return store.read("patient_records")
+
+
+def fetch_patient_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored records of the patients diagnosed on the latest day of the live feed."""
+    events = spark.read.parquet(f"{source_dir}/live_events.parquet")
+    ids = live.diagnosed_on_latest_day(events).select(F.col("patient").alias("_id"))
+    return record_rows(get_patients(stored_records(spark, source_dir), ids))
+
+
 def patients_with_active_condition(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records whose active conditions include 'Hypertensive disorder' exactly."""
     return an.patients_with_active_condition(patient_records(spark, source_dir))
@@ -454,26 +470,39 @@ def find_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     return dq.find_orphans(StagedExtracts(spark, source_dir))
 
 
-def _job_root(spark: SparkSession, job: str) -> str:
-    return f"{output_root(spark)}/{job}/{new_version()}"
+def _saved(spark: SparkSession, job: str, tables: tuple[str, ...] = mdl.MODEL_TABLES):
+    """Writes changed model tables to a new folder, and returns the model with them once no link dangles."""
+    store = TableStore(spark, f"{output_root(spark)}/{job}/{new_version()}")
+
+    def save(model: mdl.ClinicalModel) -> mdl.ClinicalModel:
+        store.write_all({name: model.tables()[name] for name in tables}, pl.TABLE_SORT)
+        written = model.replace(**{name: store.read(name) for name in tables})
+        dq.validate_links(written)
+        return written
+
+    return save
 
 
 def delete_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
     """Purge deceased patients from the model, writing the new tables; returns per-table counts."""
-    result = dq.delete_cascade(clinical_model(spark, source_dir), dq.deceased_patients(clinical_model(spark, source_dir)))
-    store = TableStore(spark, _job_root(spark, "delete_cascade"))
-    for name, df in result.model.tables().items():
-        store.write(name, df)
-    return result.report
+    model = clinical_model(spark, source_dir)
+    return dq.delete_cascade(model, dq.deceased_patients(model), _saved(spark, "delete_cascade")).report
+
+
+def delete_parents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove one hospital, the radiologists and the payer of the uninsured, writing the new tables; returns per-table counts."""
+    model = clinical_model(spark, source_dir)
+    return dq.delete_parents(
+        model,
+        model.organizations.where(F.col("name") == "Riverbend General Hospital"),
+        model.providers.where(F.col("speciality_group") == "Radiology / Imaging"),
+        model.payers.where(F.col("name") == "No Insurance"), _saved(spark, "delete_parents")).report
 
 
 def rekey_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
     """Renumber organization keys densely, writing the rewritten tables; returns per-organization counts."""
-    result = dq.rekey_cascade(spark, clinical_model(spark, source_dir))
-    store = TableStore(spark, _job_root(spark, "rekey_cascade"))
-    for name in ("organizations", "providers", "encounters", "appointments"):
-        store.write(name, result.model.tables()[name])
-    return result.report
+    changed = ("organizations", "providers", "encounters", "appointments")
+    return dq.rekey_cascade(spark, clinical_model(spark, source_dir), _saved(spark, "rekey_cascade", changed)).report
 
 
 def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -73,9 +73,10 @@ def raw_schema(entity: str) -> StructType:
 def read_raw(spark: SparkSession, path: str, entity: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw extract as text, binding columns by position.
 
-    CSV: one header line, optional '"' quoting with doubled quotes, and the
-    ``\\N`` NULL marker of database dumps read as NULL.  Parquet: the file's
-    columns are taken in order, renamed to the entity layout and cast to text.
+    CSV: one header line, optional '"' quoting with doubled quotes and line breaks
+    inside, and the ``\\N`` NULL marker of database dumps read as NULL.  A quoted line
+    break keeps Spark from splitting a file, so deliver large extracts as a folder of
+    files.  Parquet: the file's columns are taken in order and renamed to the entity layout.
     """
     names = RAW_COLUMNS[entity]
     if fmt == "csv":
@@ -84,14 +85,16 @@ def read_raw(spark: SparkSession, path: str, entity: str, fmt: str = "parquet")
             .option("header", True)
             .option("quote", '"')
             .option("escape", '"')
+            .option("multiLine", True)
             .option("nullValue", "\\N")
             .option("enforceSchema", True)
             .csv(path)
         )
-    df = spark.read.format(fmt).load(path)
-    if len(df.columns) < len(names):
-        raise ValueError(f"{entity} extract at {path} has {len(df.columns)} columns, expected {len(names)}")
-    return df.select([F.col(f"`{src}`").cast("string").alias(dst) for src, dst in zip(df.columns, names)])
+    found = spark.read.format(fmt).load(path).columns
+    if len(found) < len(names):
+        raise ValueError(f"{entity} extract at {path} has {len(found)} columns, expected {len(names)}")
+    df = spark.read.schema(StructType([StructField(c, StringType()) for c in found])).format(fmt).load(path)
+    return df.select([F.col(f"`{src}`").alias(dst) for src, dst in zip(found, names)])
 
 
 class RawExtracts:
