@@ -1,4 +1,4 @@
-"""Exact rounding, surrogate keys and time helpers shared by the operators."""
+"""Exact rounding and time helpers shared by the operators."""
 
 from __future__ import annotations
 
@@ -31,15 +31,6 @@ def percent(part: Column, whole: Column, scale: int = 1, precision: int = 5) ->
     return half_up_ratio(part.cast("long") * 100, whole, scale, precision)
 
 
-def surrogate_key(*cols: Column) -> Column:
-    """Stable 64-bit key from source identifiers; NULL when the first is NULL.
-
-    A hash needs no shuffle and no global ordering, and a recomputed task
-    yields the same key.  Uniqueness is verified before a model is written.
-    """
-    return F.when(cols[0].isNotNull(), F.xxhash64(*cols))
-
-
 def utc_day(ts: Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

@@ -1,36 +1,38 @@
-"""Dense ranks of a key column without a single-partition window."""
+"""Dense numbers in the order of a table's columns, without a single-partition window."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.functions.lineage import checkpoint
 
+#: Bits of a partition-qualified row id that hold the row's place in its partition.
+PLACE_BITS = 33
+
+
+def numbered(df: DataFrame, alias: str, columns: list[str] | None = None, partitions: int | None = None) -> DataFrame:
+    """``df`` with ``alias``: each row's place 1, 2, ... in the ascending order of ``columns`` (default: all).
+
+    Rows are range-partitioned and sorted inside each partition, so partition ``p`` holds a contiguous run
+    of the order, and a row's number is its place there plus the rows of the partitions before.  The ordered
+    rows are written to the shared checkpoint folder first, so that counts and places come from the same
+    layout, also after an executor is lost.  Only one count per partition reaches the driver.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    columns = columns or df.columns
+    placed = checkpoint(df.repartitionByRange(n, *columns).sortWithinPartitions(*columns)
+                        .withColumn(alias, F.monotonically_increasing_id()))
+    partition = F.shiftright(alias, PLACE_BITS).cast("int")
+    counts = dict(placed.groupBy(partition).agg(F.count(F.lit(1))).collect())
+    before = list(accumulate((counts.get(p, 0) for p in range(max(counts, default=0))), initial=0))
+    place = F.col(alias).bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return placed.withColumn(alias, F.get(F.lit(before).cast("array<bigint>"), partition) + place + 1)
+
 
 def dense_rank_keys(spark: SparkSession, df: DataFrame, column: str, alias: str,
                     partitions: int | None = None) -> DataFrame:
-    """``(column, alias)``: each distinct non-NULL value with its rank 1, 2, ... in ascending order.
-
-    Values are range-partitioned and sorted inside each partition, so
-    partition ``p`` holds a contiguous run of the order.  The per-partition
-    counts (one row per partition) give each partition's offset, and a row's
-    rank is its offset plus its position in the partition.  The ordered
-    frame is materialized in the shared checkpoint folder so that the counts
-    and the positions come from the same materialized layout, also after an
-    executor is lost.
-    """
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = df.select(column).filter(F.col(column).isNotNull()).distinct()
-    ordered = (keys.repartitionByRange(n, column).sortWithinPartitions(column)
-               .select(column, F.spark_partition_id().alias("_pid"),
-                       F.monotonically_increasing_id().alias("_mono")))
-    ordered = checkpoint(ordered)
-    counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"))
-    position = F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    return ordered.join(F.broadcast(offsets), "_pid").select(
-        column, (F.col("_offset") + position + 1).cast("long").alias(alias))
+    """``(column, alias)``: each distinct non-NULL value with its rank 1, 2, ... in ascending order."""
+    return numbered(df.select(column).filter(F.col(column).isNotNull()).distinct(), alias, partitions=partitions)

@@ -1,19 +1,15 @@
 """The ten-table clinical model built from staged extracts.
 
-Dimensions are reduced by semi-joins against the *distinct* ids that model
-encounters use (partial aggregation collapses the fact side before the
-shuffle), facts are linked with left joins on source ids, and surrogate keys
-are computed per row, so no step needs a global ordering or a single task.
-
-Key scheme:
-
-* parents (patients, organizations, providers, payers, encounters) and
-  appointments: a 64-bit hash of the source id, so every foreign key is
-  computed from the source id without a lookup join;
-* child rows without a natural key (conditions, procedures, medications,
-  payer transitions, which may repeat exactly): Spark's partition-qualified
-  row id, taken directly after the scan, which is unique by construction and
-  identical for the same input files and read settings.
+Dimensions are joined with the *distinct* ids that model encounters use
+(partial aggregation collapses the fact side before the shuffle), and facts are
+linked with left joins on source ids, which bring the parents' keys along.
+
+Surrogate keys are numbers 1, 2, ... in the order of a table's content, its
+source id first.  They are unique by construction, and the same input gives the
+same tables whatever the size of the cluster.  Rows that repeat exactly are told
+apart by where they were read, so that many copies spread over partitions;
+which copy gets which number makes no difference.  An appointment has the key of
+its encounter.
 """
 
 from __future__ import annotations
@@ -24,7 +20,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.functions.numeric import surrogate_key
+from carepulse.functions.ranking import dense_rank_keys, numbered
 from carepulse.operators import cohort as co
 
 MODEL_TABLES = (
@@ -169,10 +165,23 @@ def _ids(df: DataFrame, column: str, alias: str) -> DataFrame:
     return df.select(F.col(column).alias(alias)).filter(F.col(alias).isNotNull()).distinct()
 
 
-def _resolve(df: DataFrame, column: str, parent_ids: DataFrame, alias: str) -> DataFrame:
-    """Replace ``column`` by ``alias``: its value if ``parent_ids`` holds it, else NULL."""
+def _links(df: DataFrame, source_id: str, key: str, alias: str) -> DataFrame:
+    """Distinct non-NULL source ids of a table, with their surrogate key as ``alias``."""
+    return df.filter(F.col(source_id).isNotNull()).groupBy(source_id).agg(F.min(key).alias(alias))
+
+
+def _parent_keys(parents: DataFrame, alias: str) -> DataFrame:
+    """Ids of a staged parent extract with their surrogate keys."""
+    return dense_rank_keys(parents.sparkSession, parents, "id", alias)
+
+
+def _resolve(df: DataFrame, column: str, parents: DataFrame, alias: str) -> DataFrame:
+    """Replace ``column`` by ``alias``: its value if the first column of ``parents`` holds it, else NULL.
+
+    Other columns of ``parents``, such as their key, are added.
+    """
     flag = f"_found_{alias}"
-    lookup = parent_ids.select(F.col(parent_ids.columns[0]).alias(column), F.lit(True).alias(flag))
+    lookup = parents.withColumnRenamed(parents.columns[0], column).withColumn(flag, F.lit(True))
     return (
         df.join(lookup, column, "left")
         .withColumn(alias, F.when(F.col(flag), F.col(column)))
@@ -189,18 +198,14 @@ def build_patients(stg_patients: DataFrame, members: DataFrame) -> DataFrame:
     """Staged patients whose id is in ``members``, with surrogate keys."""
     kept = stg_patients.join(members.select(F.col("patient_source_id").alias("id")), "id", "left_semi")
     rest = [c for c in stg_patients.columns if c != "id"]
-    return kept.select(
-        surrogate_key(F.col("id")).alias("patient_id"),
-        F.col("id").alias("patient_source_id"),
-        *rest,
-    )
+    keyed = numbered(kept.select("id", *rest), "patient_id")
+    return keyed.select("patient_id", F.col("id").alias("patient_source_id"), *rest)
 
 
 def model_encounter_candidates(stg_encounters: DataFrame, patients: DataFrame,
                                start: str = co.WINDOW_START, end: str = co.WINDOW_END) -> DataFrame:
-    """Windowed staged encounters of model patients, repeats counted once."""
-    ids = patients.select(F.col("patient_source_id").alias("patient"))
-    return co.window_encounters(stg_encounters, start, end).join(ids, "patient", "left_semi").distinct()
+    """Windowed staged encounters of model patients with their ``patient_id``, repeats counted once."""
+    return co.window_encounters(stg_encounters, start, end).join(_patient_links(patients), "patient").distinct()
 
 
 def build_encounters(candidates: DataFrame, stg_organizations: DataFrame, stg_providers: DataFrame,
@@ -213,20 +218,12 @@ def build_encounters(candidates: DataFrame, stg_organizations: DataFrame, stg_pr
     ``check_time_order=False`` keeps stop-before-start rows (for checks).
     """
     enc = candidates.filter(~time_order_violations(candidates)) if check_time_order else candidates
-    enc = _resolve(enc, "organization", _ids(stg_organizations, "id", "id"), "org_source_id")
-    enc = _resolve(enc, "provider", _ids(stg_providers, "id", "id"), "provider_source_id")
-    enc = _resolve(enc, "payer", _ids(stg_payers, "id", "id"), "payer_source_id")
-    return enc.select(
-        surrogate_key(F.col("id")).alias("encounter_id"),
-        F.col("id").alias("encounter_source_id"),
-        surrogate_key(F.col("patient")).alias("patient_id"),
-        F.col("patient").alias("patient_source_id"),
-        surrogate_key(F.col("org_source_id")).alias("organization_id"),
-        "org_source_id",
-        surrogate_key(F.col("provider_source_id")).alias("provider_id"),
-        "provider_source_id",
-        surrogate_key(F.col("payer_source_id")).alias("payer_id"),
-        "payer_source_id",
+    enc = _resolve(enc, "organization", _parent_keys(stg_organizations, "organization_id"), "org_source_id")
+    enc = _resolve(enc, "provider", _parent_keys(stg_providers, "provider_id"), "provider_source_id")
+    enc = _resolve(enc, "payer", _parent_keys(stg_payers, "payer_id"), "payer_source_id")
+    enc = enc.select(
+        F.col("id").alias("encounter_source_id"), "patient_id", F.col("patient").alias("patient_source_id"),
+        "organization_id", "org_source_id", "provider_id", "provider_source_id", "payer_id", "payer_source_id",
         F.col("encounterclass").alias("class"),
         classify_department(F.col("encounterclass")).alias("dept_group"),
         "code", "description", "start", "stop",
@@ -234,14 +231,15 @@ def build_encounters(candidates: DataFrame, stg_organizations: DataFrame, stg_pr
         F.col("reasoncode").alias("reason_code"),
         F.col("reasondescription").alias("reason_description"),
     )
+    return numbered(enc, "encounter_id").select("encounter_id", *enc.columns)
 
 
 def build_organizations(stg_organizations: DataFrame, encounters: DataFrame) -> DataFrame:
     """Staged organizations used by at least one model encounter."""
-    used = _ids(encounters, "org_source_id", "id")
-    kept = stg_organizations.join(used, "id", "left_semi")
+    used = _links(encounters, "org_source_id", "organization_id", "org_id")
+    kept = stg_organizations.join(used.withColumnRenamed("org_source_id", "id"), "id")
     rest = [c for c in stg_organizations.columns if c != "id"]
-    return kept.select(surrogate_key(F.col("id")).alias("org_id"), F.col("id").alias("org_source_id"), *rest)
+    return kept.select("org_id", F.col("id").alias("org_source_id"), *rest)
 
 
 def build_providers(stg_providers: DataFrame, encounters: DataFrame, organizations: DataFrame) -> DataFrame:
@@ -249,14 +247,11 @@ def build_providers(stg_providers: DataFrame, encounters: DataFrame, organizatio
 
     The organization is kept only if it is a model organization.
     """
-    used = _ids(encounters, "provider_source_id", "id")
-    kept = stg_providers.join(used, "id", "left_semi")
-    kept = _resolve(kept, "organization", organizations.select("org_source_id"), "org_source_id")
+    used = _links(encounters, "provider_source_id", "provider_id", "provider_id")
+    kept = stg_providers.join(used.withColumnRenamed("provider_source_id", "id"), "id")
+    kept = _resolve(kept, "organization", _links(organizations, "org_source_id", "org_id", "organization_id"), "org_source_id")
     return kept.select(
-        surrogate_key(F.col("id")).alias("provider_id"),
-        F.col("id").alias("provider_source_id"),
-        surrogate_key(F.col("org_source_id")).alias("organization_id"),
-        "org_source_id", "name", "gender",
+        "provider_id", F.col("id").alias("provider_source_id"), "organization_id", "org_source_id", "name", "gender",
         F.col("speciality").alias("specialty"),
         classify_specialty(F.col("speciality")).alias("speciality_group"),
         "address", "city", "state", "zip", "lat", "lon", "utilization",
@@ -266,7 +261,8 @@ def build_providers(stg_providers: DataFrame, encounters: DataFrame, organizatio
 def build_payers(stg_payers: DataFrame) -> DataFrame:
     """Every staged payer, whatever the cohort."""
     rest = [c for c in stg_payers.columns if c != "id"]
-    return stg_payers.select(surrogate_key(F.col("id")).alias("payer_id"), F.col("id").alias("payer_source_id"), *rest)
+    keyed = stg_payers.join(_parent_keys(stg_payers, "payer_id"), "id", "left")
+    return keyed.select("payer_id", F.col("id").alias("payer_source_id"), *rest)
 
 
 def derive_appointments(encounters: DataFrame, classes: tuple[str, ...] = APPOINTMENT_CLASSES,
@@ -281,7 +277,7 @@ def derive_appointments(encounters: DataFrame, classes: tuple[str, ...] = APPOIN
     hours = F.timestamp_diff("HOUR", F.col("start"), F.col("stop"))
     keep = (cls.isNull() | F.lower(cls).isin(*classes)) & (F.col("stop").isNull() | (hours <= max_hours))
     return encounters.filter(keep).select(
-        surrogate_key(F.col("encounter_source_id"), F.lit("appointment")).alias("appointment_id"),
+        F.col("encounter_id").alias("appointment_id"),
         "encounter_source_id", "patient_source_id", "org_source_id", "provider_source_id",
         F.col("start").alias("appointment_datetime"),
         F.timestamp_diff("MINUTE", F.col("start"), F.col("stop")).cast("int").alias("duration_minutes"),
@@ -300,13 +296,20 @@ def _not_null(df: DataFrame, table: str) -> Column:
     return cond
 
 
-def _child_rows(staged: DataFrame, key_name: str, patients: DataFrame, encounters: DataFrame,
-                table: str) -> DataFrame:
-    """Child rows of model patients, keyed right after the scan and linked to model encounters."""
-    keyed = staged.withColumn(key_name, F.monotonically_increasing_id())
-    kept = keyed.join(patients.select(F.col("patient_source_id").alias("patient")), "patient", "left_semi")
-    linked = _resolve(kept, "encounter", encounters.select("encounter_source_id"), "encounter_source_id")
-    return linked.filter(_not_null(linked, table)).withColumn("patient_source_id", F.col("patient"))
+def _child_rows(staged: DataFrame, patients: DataFrame, encounters: DataFrame, table: str) -> DataFrame:
+    """Child rows of model patients, linked to model encounters; ``_copy`` tells repeated rows apart."""
+    kept = staged.withColumn("_copy", F.monotonically_increasing_id()).join(_patient_links(patients), "patient")
+    linked = _resolve(kept, "encounter", _links(encounters, "encounter_source_id", "encounter_id", "encounter_id"), "encounter_source_id")
+    return linked.filter(_not_null(linked, table)).withColumnRenamed("patient", "patient_source_id")
+
+
+def _patient_links(patients: DataFrame) -> DataFrame:
+    return _links(patients, "patient_source_id", "patient_id", "patient_id").withColumnRenamed("patient_source_id", "patient")
+
+
+def _with_child_key(rows: DataFrame, key: str) -> DataFrame:
+    """Rows numbered by their content, with the key in front and without ``_copy``, their last column."""
+    return numbered(rows, key).select(key, *rows.columns[:-1])
 
 
 def _child_nulls(staged: DataFrame, patients: DataFrame, table: str) -> DataFrame:
@@ -317,52 +320,46 @@ def _child_nulls(staged: DataFrame, patients: DataFrame, table: str) -> DataFram
 
 def build_conditions(stg_conditions: DataFrame, patients: DataFrame, encounters: DataFrame) -> DataFrame:
     """Lifetime conditions of model patients; the encounter link is kept only for model encounters."""
-    rows = _child_rows(stg_conditions, "condition_id", patients, encounters, "conditions")
-    return rows.select(
-        "condition_id", "patient_source_id", "encounter_source_id", "start", "stop", "code", "description",
-        surrogate_key(F.col("patient_source_id")).alias("patient_id"),
-        surrogate_key(F.col("encounter_source_id")).alias("encounter_id"),
-    )
+    rows = _child_rows(stg_conditions, patients, encounters, "conditions")
+    return _with_child_key(rows.select(
+        "patient_source_id", "encounter_source_id", "start", "stop", "code", "description",
+        "patient_id", "encounter_id", "_copy",
+    ), "condition_id")
 
 
 def build_procedures(stg_procedures: DataFrame, patients: DataFrame, encounters: DataFrame) -> DataFrame:
     """Lifetime procedures of model patients, linked like conditions."""
-    rows = _child_rows(stg_procedures, "procedure_id", patients, encounters, "procedures")
-    return rows.select(
-        "procedure_id", "patient_source_id", "encounter_source_id",
+    rows = _child_rows(stg_procedures, patients, encounters, "procedures")
+    return _with_child_key(rows.select(
+        "patient_source_id", "encounter_source_id",
         F.col("date").alias("procedure_date"), "code", "description", "base_cost",
         F.col("reasoncode").alias("reason_code"), F.col("reasondescription").alias("reason_description"),
-        surrogate_key(F.col("patient_source_id")).alias("patient_id"),
-        surrogate_key(F.col("encounter_source_id")).alias("encounter_id"),
-    )
+        "patient_id", "encounter_id", "_copy",
+    ), "procedure_id")
 
 
 def build_medications(stg_medications: DataFrame, patients: DataFrame, encounters: DataFrame,
                       stg_payers: DataFrame) -> DataFrame:
     """Lifetime medications of model patients; the payer stays a source id, kept only if known."""
-    rows = _child_rows(stg_medications, "medication_id", patients, encounters, "medications")
+    rows = _child_rows(stg_medications, patients, encounters, "medications")
     rows = _resolve(rows, "payer", _ids(stg_payers, "id", "id"), "payer_source_id")
-    return rows.select(
-        "medication_id", "patient_source_id", "encounter_source_id", "payer_source_id", "start", "stop",
+    return _with_child_key(rows.select(
+        "patient_source_id", "encounter_source_id", "payer_source_id", "start", "stop",
         "code", "description", "base_cost", "payer_coverage", "dispenses",
         F.col("totalcost").alias("total_cost"),
         F.col("reasoncode").alias("reason_code"), F.col("reasondescription").alias("reason_description"),
-        surrogate_key(F.col("patient_source_id")).alias("patient_id"),
-        surrogate_key(F.col("encounter_source_id")).alias("encounter_id"),
-    )
+        "patient_id", "encounter_id", "_copy",
+    ), "medication_id")
 
 
 def build_payer_transitions(stg_transitions: DataFrame, patients: DataFrame, payers: DataFrame) -> DataFrame:
     """Coverage history rows whose patient and payer both resolve."""
-    keyed = stg_transitions.withColumn("transition_id", F.monotonically_increasing_id())
-    kept = keyed.join(patients.select(F.col("patient_source_id").alias("patient")), "patient", "left_semi")
-    kept = kept.join(payers.select(F.col("payer_source_id").alias("payer")), "payer", "left_semi")
-    return kept.select(
-        "transition_id", F.col("patient").alias("patient_source_id"), F.col("payer").alias("payer_source_id"),
-        "start_year", "end_year", "ownership",
-        surrogate_key(F.col("patient")).alias("patient_id"),
-        surrogate_key(F.col("payer")).alias("payer_id"),
-    )
+    kept = stg_transitions.withColumn("_copy", F.monotonically_increasing_id()).join(_patient_links(patients), "patient")
+    kept = kept.join(_links(payers, "payer_source_id", "payer_id", "payer_id").withColumnRenamed("payer_source_id", "payer"), "payer")
+    return _with_child_key(kept.select(
+        F.col("patient").alias("patient_source_id"), F.col("payer").alias("payer_source_id"),
+        "start_year", "end_year", "ownership", "patient_id", "payer_id", "_copy",
+    ), "transition_id")
 
 
 def _quarantine_rows(df: DataFrame, table: str, rule: str) -> DataFrame:
@@ -380,9 +377,8 @@ def build_model(staged: Mapping[str, DataFrame], members: DataFrame | None = Non
     ``members`` is the patient set (``patient_source_id``); by default every
     candidate patient of the window.  Rows failing the time-order or
     not-NULL rules are collected in ``quarantine`` instead of the tables.
-    ``materialize`` (for example a write to shared storage and read-back) is applied to each
-    table when it is first built, so tables built from it read its output
-    instead of recomputing it from the extracts.
+    Tables are numbered when they are first built, which writes them to the shared checkpoint folder;
+    ``materialize`` does the same for those that take their keys from others, so that no table is computed twice.
     """
     keep = materialize or (lambda df: df)
     if members is None:
@@ -390,7 +386,7 @@ def build_model(staged: Mapping[str, DataFrame], members: DataFrame | None = Non
 
     @cache
     def patients() -> DataFrame:
-        return keep(build_patients(staged["patients"], members))
+        return build_patients(staged["patients"], members)
 
     @cache
     def candidates() -> DataFrame:
@@ -402,7 +398,7 @@ def build_model(staged: Mapping[str, DataFrame], members: DataFrame | None = Non
     @cache
     def encounters() -> DataFrame:
         """A link to a quarantined organization is dropped like one to an unknown organization."""
-        return keep(build_encounters(candidates(), stg_organizations, staged["providers"], staged["payers"]))
+        return build_encounters(candidates(), stg_organizations, staged["providers"], staged["payers"])
 
     @cache
     def organizations() -> DataFrame:
@@ -413,8 +409,8 @@ def build_model(staged: Mapping[str, DataFrame], members: DataFrame | None = Non
         return keep(build_payers(staged["payers"]))
 
     def quarantine() -> DataFrame:
-        used = candidates().select(F.col("organization").alias("org_source_id"))
-        rows = _quarantine_rows(candidates().filter(time_order_violations(candidates())), "encounters",
+        used = candidates().select(F.col("organization").alias("org_source_id"), F.lit(None).cast("long").alias("organization_id"))
+        rows = _quarantine_rows(candidates().filter(time_order_violations(candidates())).drop("patient_id"), "encounters",
                                 "stop_before_start")
         rows = rows.unionByName(
             _quarantine_rows(build_organizations(unnamed, used), "organizations", "not_null"))
@@ -427,9 +423,9 @@ def build_model(staged: Mapping[str, DataFrame], members: DataFrame | None = Non
         providers=lambda: keep(build_providers(staged["providers"], encounters(), organizations())),
         payers=payers, encounters=encounters,
         appointments=lambda: keep(derive_appointments(encounters())),
-        conditions=lambda: keep(build_conditions(staged["conditions"], patients(), encounters())),
-        procedures=lambda: keep(build_procedures(staged["procedures"], patients(), encounters())),
-        medications=lambda: keep(build_medications(staged["medications"], patients(), encounters(), staged["payers"])),
-        payer_transitions=lambda: keep(build_payer_transitions(staged["payer_transitions"], patients(), payers())),
+        conditions=lambda: build_conditions(staged["conditions"], patients(), encounters()),
+        procedures=lambda: build_procedures(staged["procedures"], patients(), encounters()),
+        medications=lambda: build_medications(staged["medications"], patients(), encounters(), staged["payers"]),
+        payer_transitions=lambda: build_payer_transitions(staged["payer_transitions"], patients(), payers()),
         quarantine=quarantine,
     )

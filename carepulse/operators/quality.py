@@ -264,13 +264,13 @@ def link_counts(model: ClinicalModel) -> DataFrame:
 
 
 def model_key_violations(model: ClinicalModel) -> DataFrame:
-    """Surrogate keys that are NULL or repeated, per table."""
+    """Keys that are NULL or repeated, per table: source ids of parents, surrogate keys of other tables."""
     out = None
-    for table, key in MODEL_KEYS.items():
-        bad = (model.tables()[table].groupBy(F.col(key).cast("string").alias("key_value"))
+    for table, key in (MODEL_KEYS | PARENT_KEYS).items():
+        bad = (model.tables()[table].groupBy(F.col(key).alias("key_value"))
                .agg(F.count(F.lit(1)).alias("occurrences"))
                .filter(F.col("key_value").isNull() | (F.col("occurrences") > 1))
-               .select(F.lit(table).alias("table_name"), "key_value", "occurrences"))
+               .select(F.lit(table).alias("table_name"), F.col("key_value").cast("string"), "occurrences"))
         out = bad if out is None else out.unionByName(bad)
     return out
 
@@ -279,7 +279,7 @@ def validate_model(model: ClinicalModel) -> None:
     """Raise before anything is written if a key repeats or a foreign key dangles."""
     keys = model_key_violations(model).limit(5).collect()
     if keys:
-        raise ValidationError(f"surrogate key violations: {keys}")
+        raise ValidationError(f"key violations: {keys}")
     validate_links(model)
 
 

@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.functions.lineage import checkpoint_if_configured
+from carepulse.functions.lineage import checkpoint
 from carepulse.operators import analytics as an
 from carepulse.operators import cohort as co
 from carepulse.operators import dashboard as db
@@ -141,16 +141,11 @@ def clinical_model(spark: SparkSession, source_dir: str, cohort_size: int | None
         if cohort_size is not None:
             members = co.sample_cohort(co.candidate_patients(co.window_encounters(staged["encounters"])),
                                        cohort_size)
-        return mdl.build_model(staged, members, materialize=_checkpoint)
+        return mdl.build_model(staged, members, materialize=checkpoint)
 
     return session_plan(spark, ("model", source_dir.rstrip("/"), delivery_stamp(spark, source_dir), cohort_size), build)
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize a model table once into the shared checkpoint folder (survives executor loss)."""
-    return checkpoint_if_configured(df)
-
-
 def build_patients(spark: SparkSession, source_dir: str) -> DataFrame:
     """Model patients: every window candidate with a patient row."""
     return clinical_model(spark, source_dir).patients

@@ -25,7 +25,7 @@ def _encounters(spark, rows):
               "provider string, payer string, encounterclass string, code string, description string, "
               "base_encounter_cost decimal(14,2), total_claim_cost decimal(14,2), payer_coverage decimal(14,2), "
               "reasoncode string, reasondescription string")
-    return spark.createDataFrame(data, schema)
+    return spark.createDataFrame(data, schema).withColumn("patient_id", F.lit(1))
 
 
 def _ids(spark, values):
