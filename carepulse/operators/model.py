@@ -15,6 +15,7 @@ its encounter.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -218,9 +219,12 @@ def build_encounters(candidates: DataFrame, stg_organizations: DataFrame, stg_pr
     ``check_time_order=False`` keeps stop-before-start rows (for checks).
     """
     enc = candidates.filter(~time_order_violations(candidates)) if check_time_order else candidates
-    enc = _resolve(enc, "organization", _parent_keys(stg_organizations, "organization_id"), "org_source_id")
-    enc = _resolve(enc, "provider", _parent_keys(stg_providers, "provider_id"), "provider_source_id")
-    enc = _resolve(enc, "payer", _parent_keys(stg_payers, "payer_id"), "payer_source_id")
+    with ThreadPoolExecutor(3) as jobs:
+        organizations, providers, payers = jobs.map(
+            _parent_keys, (stg_organizations, stg_providers, stg_payers), ("organization_id", "provider_id", "payer_id"))
+    enc = _resolve(enc, "organization", organizations, "org_source_id")
+    enc = _resolve(enc, "provider", providers, "provider_source_id")
+    enc = _resolve(enc, "payer", payers, "payer_source_id")
     enc = enc.select(
         F.col("id").alias("encounter_source_id"), "patient_id", F.col("patient").alias("patient_source_id"),
         "organization_id", "org_source_id", "provider_id", "provider_source_id", "payer_id", "payer_source_id",
