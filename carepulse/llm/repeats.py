@@ -89,8 +89,8 @@ def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece, at, gram, around = anchors(pieces)
         offset, whole = np.array(offsets, np.int64)[piece], np.array(lengths, np.int64)[piece]
         size = np.array([len(p) for p in pieces], np.int64)[piece]
-        # Near a cut, the piece that has all surroundings counts.
-        keep = ((at >= GRAM) | (offset == 0)) & ((at + LENGTH <= size) | (offset + size == whole))
+        # Where pieces overlap, a position belongs to the earlier one as long as that has all surroundings.
+        keep = ((at > OVERLAP - LENGTH) | (offset == 0)) & ((at + LENGTH <= size) | (offset + size == whole))
         out = [gram, around, np.array(rows, np.int64)[piece], (at + offset).astype(np.int32)]
         for x in (pieces, rows, offsets, lengths):
             x.clear()

@@ -48,9 +48,9 @@ def test_equal_to_all_strings_of_400_bytes(spark, documents, prose, limit):
 
 def test_long_texts_in_pieces_have_the_same_anchors(prose, monkeypatch):
     batch = pa.RecordBatch.from_arrays([pa.array([1, 2]), pa.array([prose(9000), prose(50)])], ["row", "text"])
-    whole = {tuple(r.values()) for b in repeats._anchored([batch]) for r in b.to_pylist()}
+    whole = sorted(tuple(r.values()) for b in repeats._anchored([batch]) for r in b.to_pylist())
     monkeypatch.setattr(repeats, "PIECE", 5000)
-    assert {tuple(r.values()) for b in repeats._anchored([batch]) for r in b.to_pylist()} == whole
+    assert sorted(tuple(r.values()) for b in repeats._anchored([batch]) for r in b.to_pylist()) == whole
 
 
 def test_odd_tables(spark, documents, prose):
