@@ -585,15 +585,20 @@ def _events_path(source_dir: str) -> str:
     return f"{source_dir.rstrip('/')}/live_events[.]parquet"
 
 
-def _run_live(spark: SparkSession, name: str, source_dir: str, counter, keys: list[str]) -> DataFrame:
+def _run_live(spark: SparkSession, name: str, source_dir: str, counter, keys: list[str], joined: str | None = None) -> DataFrame:
     """Run one live counter over the feed until the present events are processed; return its totals.
 
-    A feed keeps its folder, so the next run goes on where this one stopped.
+    The next run goes on where this one stopped, unless files already read, or the extract ``joined`` to the
+    events, have changed since: then it counts the whole feed again.
     """
-    root = f"{output_root(spark)}/live/{hashlib.sha256(source_dir.rstrip('/').encode()).hexdigest()[:16]}"
+    delivery = source_dir.rstrip("/")
+    extract = [x for x in delivery_stamp(spark, delivery) if x[0] == f"{joined}.parquet"] if joined else []
+    feed = hashlib.sha256("\0".join([delivery, *map(repr, extract)]).encode()).hexdigest()[:16]
+    state = live.FeedState(spark, f"{output_root(spark)}/live/{feed}/{name}", _events_path(source_dir))
     events = live.unique_events(live.read_event_stream(spark, _events_path(source_dir)))
-    query, handle = live.run_counter(spark, name, counter(events), keys, root)
+    query, handle = live.run_counter(spark, name, counter(events), keys, state.folder)
     handle.awaitTermination()
+    state.close()
     return query.totals()
 
 
@@ -607,7 +612,7 @@ def live_organization_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Snapshot encounter counts per organization plus streamed encounter events."""
     orgs = StagedExtracts(spark, source_dir)["organizations"]
     totals = _run_live(spark, "live_organization_counts", source_dir,
-                       lambda events: live.organization_encounter_counts(events, orgs), ["organization"])
+                       lambda events: live.organization_encounter_counts(events, orgs), ["organization"], "organizations")
     return live.live_organization_view(totals, dashboard_snapshot(spark, source_dir))
 
 

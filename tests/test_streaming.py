@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from carepulse.operators import dashboard as db
+from carepulse.plans import jobs
 from carepulse.streaming import live
 
 
@@ -68,8 +74,6 @@ def test_replayed_batch_leaves_values_unchanged(spark, scratch):
 
 
 def test_activity_status_from_daily_counts(spark):
-    import datetime as dt
-
     day = dt.date(2021, 1, 17)
     daily = spark.createDataFrame([(day, "a", 11), (day, "b", 6), (day, None, 30), (dt.date(2021, 1, 16), "c", 50)],
                                   "day date, organization string, encounters long")
@@ -92,3 +96,24 @@ def test_bounded_replay_state_gives_the_same_counts(spark, data_root, scratch):
         handle.awaitTermination()
     batch = live.daily_encounter_counts(live.unique_events(spark.read.schema(live.EVENT_SCHEMA).parquet(source)))
     assert _sorted(query.totals()) == _sorted(batch.select(query.totals().columns))
+
+
+def test_rewritten_feeds_are_counted_again_and_longer_ones_go_on(spark, scratch, monkeypatch):
+    feed, folders, run = f"{scratch}/live_events.parquet", [], live.run_counter
+    monkeypatch.setattr(live, "run_counter", lambda *args: folders.append(args[4]) or run(*args))
+    os.mkdir(feed)
+
+    def deliver(name, ids):
+        ts = pa.array([dt.datetime(2021, 1, 17, tzinfo=dt.timezone.utc)] * len(ids), pa.timestamp("us", "UTC"))
+        pq.write_table(pa.table({"event_id": ids, "ts": ts, "kind": ["encounter"] * len(ids), "organization": ["o"] * len(ids)}), f"{feed}/{name}.parquet")
+
+    def counted():
+        return {r.encounters for r in jobs.daily_encounters(spark, scratch).collect()}
+
+    deliver("a", [1, 2, 3])
+    assert counted() == {3}
+    deliver("b", [3, 4])
+    assert counted() == {4} and folders[0] == folders[1]
+    deliver("a", [5])
+    assert counted() == {3} and folders[2] != folders[1]
+    assert counted() == {3} and folders[3] == folders[2]
