@@ -1,9 +1,9 @@
-"""Secrets in texts, told from copied examples by how many owners have them.
+"""Secrets in texts, told from copied examples by how many repositories and owners have them.
 
 Every text is searched for values that look like credentials.  Their hashes are counted over the whole
-corpus: in how many repositories and with how many owners each occurs.  A value that several owners have is
-a widely copied example; one that a single owner has may be live.  Weak candidates, long random-looking
-values without a telling name or prefix, count as secrets only if they belong to a single owner.
+corpus: in how many repositories and with how many owners each occurs.  A value in many repositories, be it of
+one owner, or with several owners is a widely copied example; one in a few places may be live.  Weak candidates,
+long random-looking values without a telling name or prefix, count as secrets only if they may be live.
 """
 
 from __future__ import annotations
@@ -41,12 +41,12 @@ def candidates(text: str) -> list[tuple[int, int, int, str]]:
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source",
-                 repository_cols: tuple[str, ...] = ("source", "doc_id"), max_owners: int = 1) -> DataFrame:
+                 repository_cols: tuple[str, ...] = ("source", "doc_id"), max_owners: int = 2, max_repositories: int = 10) -> DataFrame:
     """One row per row of ``docs``: its id and ``secrets``, an array sorted by start and kind.
 
     A secret has ``start``, ``end`` (in code points, end exclusive), ``kind``, ``value``, ``owners`` and
     ``repositories`` (how many distinct ones have the value anywhere in the corpus) and ``live``: at most
-    ``max_owners`` owners have it.  Named or prefixed values are always listed, "random" ones only if live.
+    ``max_owners`` owners and ``max_repositories`` repositories have it.  Named or prefixed values are always listed, "random" ones only if live.
     NULL and empty texts have no secrets.  A NULL owner is an owner.  Repeated rows each get their result.
     """
 
@@ -65,7 +65,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     each = found.select("row", "owner", "repository", F.explode("spans").alias("span")).withColumn("hash", F.sha2("span.value", 256))
     owners = each.select("hash", "owner").distinct().groupBy("hash").agg(F.count("*").alias("owners"))
     repositories = each.select("hash", "repository").distinct().groupBy("hash").agg(F.count("*").alias("repositories"))
-    live = F.col("owners") <= max_owners
+    live = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
     judged = each.join(owners.join(repositories, "hash"), "hash").where(live | (F.col("span.kind") < len(BASE)))
     names = F.array(*[F.lit(kind) for kind in KINDS])
     secret = F.struct("span.start", F.col("span.kind").alias("order"), "span.end", names[F.col("span.kind")].alias("kind"), "span.value", "owners", "repositories", live.alias("live"))

@@ -15,13 +15,21 @@ def test_base_spans():
 
 def test_copied_values_are_told_from_live_ones(documents):
     rows = [(f"use {COPIED} here token={COPIED}x", "en", "a"), (f"{COPIED} token={COPIED}x", "en", "b"), (f"key {LIVE}", "en", "c"),
-            (f"again {LIVE}", "en", "c"), (None, "en", "a"), ("", None, None), (f"token={COPIED}y " + "w " * 50_000, "en", None)]
+            (f"again {LIVE}", "en", "c"), (None, "en", "a"), ("", None, None), (f"token={COPIED}y " + "w " * 50_000, "en", None),
+            (f"{COPIED} token={COPIED}x", "en", "d")]
     got = {r.doc_id: r.secrets for r in secrets.find_secrets(documents(rows)).collect()}
-    assert [(s.kind, s.live, s.owners) for s in got[0]] == [("assign", False, 2)]
+    assert [(s.kind, s.live, s.owners) for s in got[0]] == [("assign", False, 3)]
     assert [(s.kind, s.live, s.owners, s.repositories) for s in got[2]] == [("random", True, 1, 2)]
     assert got[4] == got[5] == [] and [s.live for s in got[6]] == [True]
 
 
+def test_repositories_and_owners_count_together(documents):
+    rows = [(f"key {LIVE}", "en", "a"), (f"key {LIVE}", "en", "b"), *[(f"{COPIED} token={COPIED}x", "en", "a")] * 11]
+    got = {r.doc_id: r.secrets for r in secrets.find_secrets(documents(rows)).collect()}
+    assert [(s.kind, s.live, s.owners, s.repositories) for s in got[0]] == [("random", True, 2, 2)]
+    assert [(s.kind, s.live, s.owners, s.repositories) for s in got[2]] == [("assign", False, 1, 11)]
+
+
 def test_digest_columns(spark, documents, scratch):
     documents([f"{HEX} token=abcdefg", None]).write.parquet(f"{scratch}/documents.parquet")
     first, second = secrets.document_secrets(spark, scratch).orderBy("doc_id").collect()
