@@ -3,7 +3,8 @@
 Vectors are compared within their label.  Each label is cut into shards of bounded size, and each shard gets
 a hierarchical navigable small-world graph.  Every vector of the label then queries the graph of every shard:
 it walks towards its nearest neighbours, and from there to all that are as near as asked, by true cosine.
-Each shard audits itself: beams are widened until random queries find what comparing all its vectors finds.
+Each shard audits itself: beams are widened until random queries find what comparing all its vectors finds,
+and a shard where they still don't is searched by comparing all its vectors.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ class SmallWorld:
     """A hierarchical navigable small-world graph over the rows of a matrix of unit vectors."""
 
     def __init__(self, vectors: np.ndarray, beam: int = 40, seed: int = 0) -> None:
-        self.vectors, self.beam = vectors, beam
+        self.vectors, self.beam, self.exact = vectors, beam, False
         heights = np.random.default_rng(seed).exponential(1 / math.log(LINKS), len(vectors)).astype(int)
         self.levels: list[dict[int, list[int]]] = [{} for _ in range(int(heights.max()) + 1)]
         self.entry, top = 0, -1
@@ -44,6 +45,7 @@ class SmallWorld:
                 self.levels[level][row] = []
             if height > top:
                 self.entry, top = row, height
+        self._reconnect()
 
     def search(self, query: np.ndarray, start: list[int], beam: int, level: int) -> list[tuple[float, int]]:
         """The nearest rows that a walk with so wide a beam finds, nearest first."""
@@ -89,8 +91,31 @@ class SmallWorld:
         taken += [i for i in range(len(rows)) if i not in set(taken)][: most - len(taken)]
         return [rows[i] for i in taken]
 
+    def _reconnect(self) -> None:
+        """Rows that lost the links to them get new ones from their nearest rows."""
+        graph, seen = self.levels[0], set()
+        for row, links in graph.items():
+            nearest = np.argsort(-(self.vectors[links] @ self.vectors[row]))[:3] if links else []
+            if not any(row in graph[links[i]] for i in nearest):
+                for other in links:
+                    graph[other].append(row)
+
+        def reach(edge: set[int]) -> None:
+            while edge:
+                seen.update(edge)
+                edge = {r for row in edge for r in graph[row]} - seen
+
+        reach({self.entry})
+        for row in graph:
+            if row not in seen:
+                for _, other in self.search(self.vectors[row], [self.entry], self.beam, 0)[:LINKS]:
+                    graph[other].append(row)
+                reach({row})
+
     def within(self, query: np.ndarray, least: float) -> np.ndarray:
         """Rows whose product with ``query`` is at least ``least``: the beam's end, and what can be reached from there."""
+        if self.exact:
+            return np.flatnonzero(self.vectors @ query >= least)
         start = [self.entry]
         for level in range(len(self.levels) - 1, 0, -1):
             start = [self.search(query, start, 1, level)[0][1]]
@@ -105,11 +130,16 @@ class SmallWorld:
         return np.fromiter(near, np.int64, len(near))
 
     def audit(self, least: float, queries: int = 200, recall: float = 0.99) -> None:
-        """Widens the beam, at most to the shard's size, until random rows find nearly all that comparing all rows finds."""
-        rows = np.random.default_rng(1).permutation(len(self.vectors))[:queries]
-        true = int((self.vectors[rows] @ self.vectors.T >= least).sum())
-        while self.beam < len(self.vectors) and sum(len(self.within(self.vectors[r], least)) for r in rows) < recall * true:
+        """Widens the beam until random rows find nearly all their links, each row counting alike; else all rows are compared."""
+        rows = np.random.default_rng(1).permutation(len(self.vectors))[: 5 * queries]
+        true = (self.vectors[rows] @ self.vectors.T >= least).sum(axis=1) - 1
+        rows, true = rows[true > 0][:queries], true[true > 0][:queries]
+        for _ in range(4):
+            found = [np.count_nonzero(self.within(self.vectors[r], least) != r) for r in rows]
+            if not len(rows) or np.mean(found / true) >= recall:
+                return
             self.beam *= 2
+        self.exact = True
 
 
 def near_duplicates(vectors: DataFrame, least_cosine: float = 0.93, id_col: str = "vec_id", vector_col: str = "embedding",

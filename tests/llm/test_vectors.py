@@ -81,5 +81,20 @@ def test_groups_equal_all_pairs(spark, shard_rows):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(9001, 9008))
 
 
+def test_links_of_small_groups_count_beside_a_large_one():
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(201, 16))
+    vectors = np.concatenate([np.repeat(centres[:1], 600, axis=0), np.repeat(centres[1:], 2, axis=0)])
+    vectors += rng.normal(size=vectors.shape) * 0.02
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    graph = vector_groups.SmallWorld(vectors)
+    pairs = set(range(601, 1000, 2))
+    for row, links in graph.levels[0].items():  # one of each pair can't be reached any more
+        graph.levels[0][row] = [r for r in links if r not in pairs]
+    graph.audit(0.93)
+    found = [len(graph.within(v, 0.93)) for v in vectors]
+    assert found == (vectors @ vectors.T >= 0.93).sum(axis=1).tolist()
+
+
 def test_groups_of_an_empty_table(spark):
     assert vector_groups.near_duplicates(spark.createDataFrame([], ROWS)).count() == 0
