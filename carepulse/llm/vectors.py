@@ -8,10 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def finite(vector: Column) -> Column:
+    """Whether a vector is there and has finite numbers only."""
+    return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector is there, isn't zero and has finite numbers only."""
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+    return finite(vector) & F.coalesce(F.exists(vector, lambda x: x != 0), F.lit(False))
+
+
+def whole_numbers(vector: Column, scale: int) -> Column:
+    """A vector in steps of 1 / ``scale``, rounded down: sums and products of whole numbers are exact in any order."""
+    return F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
 
 
 def same_length(vectors: DataFrame, vector: str) -> DataFrame:
