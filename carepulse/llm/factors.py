@@ -202,15 +202,17 @@ def remove_copied(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = docs.select(F.xxhash64(F.col(id_col), F.col(text_col)).alias("row"), F.col(id_col).cast("long").alias("id"), text.alias("text"))
     texts = rows.select("row", F.coalesce("id", F.lit(NO_ID)).alias("doc"), "text").where(F.octet_length("text") >= 2 * LENGTH - 1)
     found = checkpoint(texts.mapInArrow(_addressed, "phrase long, stretch long, doc long, row long, at int"))
-    shared = found.groupBy("phrase").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), (F.min("stretch") < F.max("stretch")).alias("varied"))
-    found = checkpoint(found.join(shared.where("first < last").select("phrase", "varied"), "phrase"))
-    reference = found.groupBy("phrase", "stretch").agg(F.min(F.struct("doc", "at")).alias("source"))
+    docs_of = found.groupBy("phrase").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+    # Written tables on both sides let adaptive execution split the rows of a very common phrase.
+    found = checkpoint(found.join(checkpoint(docs_of.where("first < last").select("phrase")), "phrase"))
+    reference = checkpoint(found.groupBy("phrase", "stretch").agg(F.min(F.struct("doc", "at")).alias("source")))
+    varied = reference.groupBy("phrase").agg(F.count("*").alias("n")).where("n > 1").select("phrase")
     found = found.join(reference, ["phrase", "stretch"])
 
     before = F.least("at", F.lit(REACH - 1))
     whole = found.where("doc > source.doc").select(
         "row", (F.col("at") - before).alias("start"), (before + LENGTH).alias("length"), F.col("source.doc").alias("source"), (F.col("source.at") - before).alias("source_start"))
-    open_ = found.where("doc = source.doc and varied").groupBy("row").agg(F.collect_set("at").alias("open"))
+    open_ = found.where("doc = source.doc").join(checkpoint(varied), "phrase").groupBy("row").agg(F.collect_set("at").alias("open"))
     windows = checkpoint(texts.join(open_, "row").mapInArrow(_open_windows, "window long, doc long, row long, start int"))
     first = windows.groupBy("window").agg(F.min(F.struct("doc", "start")).alias("source"))
     edges = windows.join(first, "window").where("doc > source.doc").select(
