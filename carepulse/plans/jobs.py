@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from carepulse.functions.lineage import checkpoint
 from carepulse.operators import analytics as an
 from carepulse.operators import cohort as co
+from carepulse.operators import coverage, patterns, summaries
 from carepulse.operators import dashboard as db
 from carepulse.operators import model as mdl
 from carepulse.operators import quality as dq
@@ -577,6 +578,48 @@ def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return pl.nightly_refresh(spark, source_dir, f"{output_root(spark)}/nightly")
 
 
+# ---------------------------------------------------------------- coverage, patterns, stored summaries
+
+
+def encounter_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each model encounter's payer beside the payers whose coverage was in force when it started."""
+    model = clinical_model(spark, source_dir)
+    return coverage.encounter_coverage(model.encounters, model.payer_transitions)
+
+
+def frequent_condition_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sets of conditions that a tenth of all model patients have together, with support and lift."""
+    model = clinical_model(spark, source_dir)
+    return patterns.frequent_condition_sets(model.patients, model.conditions)
+
+
+def condition_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sequences of diagnoses that a tenth of all model patients go through, with support and confidence."""
+    model = clinical_model(spark, source_dir)
+    return patterns.condition_sequences(model.patients, model.conditions)
+
+
+def _stored_summary(spark: SparkSession, name: str, summary: DataFrame) -> DataFrame:
+    """Commit a summary beside the published tables and read it back; what follows no longer needs its encounters."""
+    store = TableStore(spark, f"{output_root(spark)}/summaries")
+    store.write(name, summary)
+    return store.read(name, store.version)
+
+
+def rolling_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct patients of the day, week and 30 days up to each date, per department group and overall."""
+    daily = _stored_summary(spark, "daily_patients", summaries.daily_patients(clinical_model(spark, source_dir).encounters))
+    last = F.date_sub(F.lit(co.WINDOW_END).cast("date"), 1)
+    return summaries.rolling_patients(daily, F.lit(co.WINDOW_START).cast("date"), last)
+
+
+def stay_cost_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median and 90th percentile of stay and cost per organization, by month and by year."""
+    model = clinical_model(spark, source_dir)
+    monthly = _stored_summary(spark, "monthly_stays", summaries.monthly_stays(model.encounters, model.organizations))
+    return summaries.stay_cost_percentiles(monthly)
+
+
 # ---------------------------------------------------------------- live feed
 
 
