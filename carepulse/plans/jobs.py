@@ -26,7 +26,7 @@ from carepulse.operators.records import PatientRecords, build_patient_records, g
 from carepulse.plans import pipeline as pl
 from carepulse.plans.inputs import StagedExtracts, delivery_stamp, output_root, session_plan
 from carepulse.sources.store import TableStore, new_version
-from carepulse.streaming import live
+from carepulse.streaming import activity, hourly, live
 
 # ---------------------------------------------------------------- staging
 
@@ -628,8 +628,8 @@ def _events_path(source_dir: str) -> str:
     return f"{source_dir.rstrip('/')}/live_events[.]parquet"
 
 
-def _run_live(spark: SparkSession, name: str, source_dir: str, counter, keys: list[str], joined: str | None = None) -> DataFrame:
-    """Run one live counter over the feed until the present events are processed; return its totals.
+def _feed_state(spark: SparkSession, name: str, source_dir: str, joined: str | None = None) -> live.FeedState:
+    """Where a live query keeps its state.
 
     The next run goes on where this one stopped, unless files already read, or the extract ``joined`` to the
     events, have changed since: then it counts the whole feed again.
@@ -637,7 +637,12 @@ def _run_live(spark: SparkSession, name: str, source_dir: str, counter, keys: li
     delivery = source_dir.rstrip("/")
     extract = [x for x in delivery_stamp(spark, delivery) if x[0] == f"{joined}.parquet"] if joined else []
     feed = hashlib.sha256("\0".join([delivery, *map(repr, extract)]).encode()).hexdigest()[:16]
-    state = live.FeedState(spark, f"{output_root(spark)}/live/{feed}/{name}", _events_path(source_dir))
+    return live.FeedState(spark, f"{output_root(spark)}/live/{feed}/{name}", _events_path(source_dir))
+
+
+def _run_live(spark: SparkSession, name: str, source_dir: str, counter, keys: list[str], joined: str | None = None) -> DataFrame:
+    """Run one live counter over the feed until the present events are processed; return its totals."""
+    state = _feed_state(spark, name, source_dir, joined)
     events = live.unique_events(live.read_event_stream(spark, _events_path(source_dir)))
     query, handle = live.run_counter(spark, name, counter(events), keys, state.folder)
     handle.awaitTermination()
@@ -665,6 +670,24 @@ def daily_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
     return live.daily_encounters_view(totals)
 
 
+def hourly_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streamed encounter events per UTC hour, those that arrived a day after its end or later counted apart."""
+    state = _feed_state(spark, "hourly_encounters", source_dir)
+    log = hourly.run_hourly(spark, live.read_event_stream(spark, _events_path(source_dir)), state.folder)
+    state.close()
+    return log.totals()
+
+
+def live_active_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patients with an event in the last 24 hours of the live feed, with their latest one and how many."""
+    state = _feed_state(spark, "live_active_patients", source_dir)
+    totals = activity.recent_activity(live.read_event_stream(spark, _events_path(source_dir)))
+    query, handle = live.run_counter(spark, "live_active_patients", totals, ["patient", "part"], state.folder)
+    handle.awaitTermination()
+    state.close()
+    return activity.active_patients(query.totals())
+
+
 def live_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top five conditions: snapshot counts plus streamed diagnoses."""
     totals = _run_live(spark, "live_leaderboard", source_dir, live.diagnosis_counts, ["condition"])
