@@ -29,6 +29,8 @@ MODEL_TABLES = (
     "appointments", "conditions", "procedures", "medications", "payer_transitions",
 )
 
+CONCURRENT_BUILDS = 4
+
 # Encounter classes that become appointments, compared in lower case; NULL also qualifies.
 APPOINTMENT_CLASSES = ("ambulatory", "outpatient", "wellness", "urgentcare", "emergency")
 APPOINTMENT_MAX_HOURS = 24
@@ -125,6 +127,15 @@ class ClinicalModel:
             raise AttributeError(name)
         return self._get(name)
 
+    def build(self) -> ClinicalModel:
+        """Build every table, those that don't need each other side by side."""
+        steps = [("patients", "payers"), ("encounters",), ("organizations",)]
+        steps.append(tuple(name for name in MODEL_TABLES if not any(name in step for step in steps)))
+        with ThreadPoolExecutor(CONCURRENT_BUILDS) as jobs:
+            for step in steps:
+                list(jobs.map(self._get, step))
+        return self
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: self._get(name) for name in MODEL_TABLES}
 
@@ -176,6 +187,12 @@ def _parent_keys(parents: DataFrame, alias: str) -> DataFrame:
     return dense_rank_keys(parents.sparkSession, parents, "id", alias)
 
 
+def all_parent_keys(stg_organizations: DataFrame, stg_providers: DataFrame, stg_payers: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Ids and keys of organizations, providers and payers, numbered side by side."""
+    with ThreadPoolExecutor(3) as jobs:
+        return tuple(jobs.map(_parent_keys, (stg_organizations, stg_providers, stg_payers), ("organization_id", "provider_id", "payer_id")))
+
+
 def _resolve(df: DataFrame, column: str, parents: DataFrame, alias: str) -> DataFrame:
     """Replace ``column`` by ``alias``: its value if the first column of ``parents`` holds it, else NULL.
 
@@ -210,18 +227,18 @@ def model_encounter_candidates(stg_encounters: DataFrame, patients: DataFrame,
 
 
 def build_encounters(candidates: DataFrame, stg_organizations: DataFrame, stg_providers: DataFrame,
-                     stg_payers: DataFrame, check_time_order: bool = True) -> DataFrame:
+                     stg_payers: DataFrame, check_time_order: bool = True,
+                     parent_keys: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> DataFrame:
     """Model encounters from windowed candidates that pass the time-order check.
 
     Organization, provider and payer ids survive only if the staged parent
     exists.  The three parent id sets are small and distinct, so adaptive
     execution broadcasts them when their measured size allows.
     ``check_time_order=False`` keeps stop-before-start rows (for checks).
+    ``parent_keys`` are those of the three parents, if they are known already.
     """
     enc = candidates.filter(~time_order_violations(candidates)) if check_time_order else candidates
-    with ThreadPoolExecutor(3) as jobs:
-        organizations, providers, payers = jobs.map(
-            _parent_keys, (stg_organizations, stg_providers, stg_payers), ("organization_id", "provider_id", "payer_id"))
+    organizations, providers, payers = parent_keys or all_parent_keys(stg_organizations, stg_providers, stg_payers)
     enc = _resolve(enc, "organization", organizations, "org_source_id")
     enc = _resolve(enc, "provider", providers, "provider_source_id")
     enc = _resolve(enc, "payer", payers, "payer_source_id")
@@ -262,10 +279,10 @@ def build_providers(stg_providers: DataFrame, encounters: DataFrame, organizatio
     )
 
 
-def build_payers(stg_payers: DataFrame) -> DataFrame:
-    """Every staged payer, whatever the cohort."""
+def build_payers(stg_payers: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Every staged payer, whatever the cohort; ``keys`` are their ids and keys, if known already."""
     rest = [c for c in stg_payers.columns if c != "id"]
-    keyed = stg_payers.join(_parent_keys(stg_payers, "payer_id"), "id", "left")
+    keyed = stg_payers.join(keys or _parent_keys(stg_payers, "payer_id"), "id", "left")
     return keyed.select("payer_id", F.col("id").alias("payer_source_id"), *rest)
 
 
@@ -300,9 +317,20 @@ def _not_null(df: DataFrame, table: str) -> Column:
     return cond
 
 
+def _fingerprint(staged: DataFrame) -> Column:
+    """What an extract row is known by in later loads: two hashes of all columns and of which are NULL."""
+    columns = [*staged.columns, F.array(*[F.col(c).isNull() for c in staged.columns])]
+    return F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit(1), *columns).alias("b"))
+
+
+def _told_apart(staged: DataFrame) -> DataFrame:
+    """Child rows with their fingerprint, and ``_copy`` to tell repeated ones apart."""
+    return staged.withColumns({"source_row": _fingerprint(staged), "_copy": F.monotonically_increasing_id()})
+
+
 def _child_rows(staged: DataFrame, patients: DataFrame, encounters: DataFrame, table: str) -> DataFrame:
-    """Child rows of model patients, linked to model encounters; ``_copy`` tells repeated rows apart."""
-    kept = staged.withColumn("_copy", F.monotonically_increasing_id()).join(_patient_links(patients), "patient")
+    """Child rows of model patients, linked to model encounters."""
+    kept = _told_apart(staged).join(_patient_links(patients), "patient")
     linked = _resolve(kept, "encounter", _links(encounters, "encounter_source_id", "encounter_id", "encounter_id"), "encounter_source_id")
     return linked.filter(_not_null(linked, table)).withColumnRenamed("patient", "patient_source_id")
 
@@ -327,7 +355,7 @@ def build_conditions(stg_conditions: DataFrame, patients: DataFrame, encounters:
     rows = _child_rows(stg_conditions, patients, encounters, "conditions")
     return _with_child_key(rows.select(
         "patient_source_id", "encounter_source_id", "start", "stop", "code", "description",
-        "patient_id", "encounter_id", "_copy",
+        "source_row", "patient_id", "encounter_id", "_copy",
     ), "condition_id")
 
 
@@ -338,7 +366,7 @@ def build_procedures(stg_procedures: DataFrame, patients: DataFrame, encounters:
         "patient_source_id", "encounter_source_id",
         F.col("date").alias("procedure_date"), "code", "description", "base_cost",
         F.col("reasoncode").alias("reason_code"), F.col("reasondescription").alias("reason_description"),
-        "patient_id", "encounter_id", "_copy",
+        "source_row", "patient_id", "encounter_id", "_copy",
     ), "procedure_id")
 
 
@@ -352,17 +380,17 @@ def build_medications(stg_medications: DataFrame, patients: DataFrame, encounter
         "code", "description", "base_cost", "payer_coverage", "dispenses",
         F.col("totalcost").alias("total_cost"),
         F.col("reasoncode").alias("reason_code"), F.col("reasondescription").alias("reason_description"),
-        "patient_id", "encounter_id", "_copy",
+        "source_row", "patient_id", "encounter_id", "_copy",
     ), "medication_id")
 
 
 def build_payer_transitions(stg_transitions: DataFrame, patients: DataFrame, payers: DataFrame) -> DataFrame:
     """Coverage history rows whose patient and payer both resolve."""
-    kept = stg_transitions.withColumn("_copy", F.monotonically_increasing_id()).join(_patient_links(patients), "patient")
+    kept = _told_apart(stg_transitions).join(_patient_links(patients), "patient")
     kept = kept.join(_links(payers, "payer_source_id", "payer_id", "payer_id").withColumnRenamed("payer_source_id", "payer"), "payer")
     return _with_child_key(kept.select(
         F.col("patient").alias("patient_source_id"), F.col("payer").alias("payer_source_id"),
-        "start_year", "end_year", "ownership", "patient_id", "payer_id", "_copy",
+        "start_year", "end_year", "ownership", "source_row", "patient_id", "payer_id", "_copy",
     ), "transition_id")
 
 
@@ -399,10 +427,14 @@ def build_model(staged: Mapping[str, DataFrame], members: DataFrame | None = Non
     known = _not_null(staged["organizations"], "organizations")
     stg_organizations, unnamed = staged["organizations"].filter(known), staged["organizations"].filter(~known)
 
+    @cache
+    def parent_keys() -> tuple[DataFrame, DataFrame, DataFrame]:
+        return all_parent_keys(stg_organizations, staged["providers"], staged["payers"])
+
     @cache
     def encounters() -> DataFrame:
         """A link to a quarantined organization is dropped like one to an unknown organization."""
-        return build_encounters(candidates(), stg_organizations, staged["providers"], staged["payers"])
+        return build_encounters(candidates(), stg_organizations, staged["providers"], staged["payers"], parent_keys=parent_keys())
 
     @cache
     def organizations() -> DataFrame:
@@ -410,7 +442,7 @@ def build_model(staged: Mapping[str, DataFrame], members: DataFrame | None = Non
 
     @cache
     def payers() -> DataFrame:
-        return keep(build_payers(staged["payers"]))
+        return keep(build_payers(staged["payers"], parent_keys()[2]))
 
     def quarantine() -> DataFrame:
         used = candidates().select(F.col("organization").alias("org_source_id"), F.lit(None).cast("long").alias("organization_id"))

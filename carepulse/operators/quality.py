@@ -10,6 +10,7 @@ new location.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -277,10 +278,12 @@ def model_key_violations(model: ClinicalModel) -> DataFrame:
 
 def validate_model(model: ClinicalModel) -> None:
     """Raise before anything is written if a key repeats or a foreign key dangles."""
-    keys = model_key_violations(model).limit(5).collect()
-    if keys:
-        raise ValidationError(f"key violations: {keys}")
-    validate_links(model)
+    with ThreadPoolExecutor(1) as jobs:
+        links = jobs.submit(validate_links, model)
+        keys = model_key_violations(model).limit(5).collect()
+        if keys:
+            raise ValidationError(f"key violations: {keys}")
+        links.result()
 
 
 def validate_links(model: ClinicalModel) -> None:
@@ -374,9 +377,9 @@ def delete_parents(model: ClinicalModel, organizations: DataFrame, providers: Da
 def compare_models(model: ClinicalModel, other: ClinicalModel) -> DataFrame:
     """Rows of each table of ``model``, and ``differing_rows``: those found in only one of the two models.
 
-    Surrogate keys are left out, so links compare by source key.  Empty text equals NULL; repeats count.
+    Surrogate keys and fingerprints are left out, so links compare by source key.  Empty text equals NULL; repeats count.
     """
-    surrogates, out = {*MODEL_KEYS.values(), *LINK_KEYS.values()}, None
+    surrogates, out = {*MODEL_KEYS.values(), *LINK_KEYS.values(), "source_row"}, None
     for name, df in model.tables().items():
         columns = [F.when(F.col(c) != "", F.col(c)).alias(c) if kind == "string" else F.col(c)
                    for c, kind in df.dtypes if c not in surrogates]

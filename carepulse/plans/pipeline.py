@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from carepulse.functions.lineage import checkpoint
 from carepulse.operators import cohort as co
 from carepulse.operators import dashboard as db
+from carepulse.operators import lasting_keys as lk
 from carepulse.operators import model as mdl
 from carepulse.operators import quality as dq
 from carepulse.operators import reports as rp
@@ -44,8 +45,7 @@ class LoadResult:
 
 def read_model(store: TableStore, version: str | None = None) -> mdl.ClinicalModel:
     """The ten tables of a written model (newest version by default)."""
-    tables = {name: store.read(name, version) for name in mdl.MODEL_TABLES}
-    return mdl.ClinicalModel(**tables, quarantine=store.read("quarantine", version))
+    return mdl.ClinicalModel(**store.read_all([*mdl.MODEL_TABLES, "quarantine"], version))
 
 
 def table_counts(model: mdl.ClinicalModel) -> DataFrame:
@@ -58,7 +58,7 @@ def table_counts(model: mdl.ClinicalModel) -> DataFrame:
 
 
 def load_model(spark: SparkSession, source_dir: str, root: str, cohort_size: int | None = None,
-               version: str | None = None, fmt: str = "parquet") -> LoadResult:
+               version: str | None = None, fmt: str = "parquet", keep_keys: bool = False) -> LoadResult:
     """Stage, build, validate and write the ten-table model under ``root``.
 
     ``cohort_size`` selects the seeded cohort instead of every window
@@ -67,17 +67,25 @@ def load_model(spark: SparkSession, source_dir: str, root: str, cohort_size: int
     checkpoint folder and read back) when first built, so the checks and the
     writes read it instead of recomputing it.
     Key uniqueness and orphan checks must pass before anything is written;
-    quarantined rows are written beside the tables.
+    quarantined rows are written beside the tables.  With ``keep_keys`` the rows that the
+    model under ``root`` already holds keep their surrogate keys.
     """
     staged = StagedExtracts(spark, source_dir, fmt)
     members = None
     if cohort_size is not None:
         candidates = co.candidate_patients(co.window_encounters(staged["encounters"]))
         members = checkpoint(co.sample_cohort(candidates, cohort_size))
-    model = mdl.build_model(staged, members, materialize=checkpoint)
-    dq.validate_model(model)
+    model = mdl.build_model(staged, members, materialize=checkpoint).build()
     store = TableStore(spark, root, version)
-    outputs = {**model.tables(), "quarantine": model.quarantine}
+    given = {}
+    if keep_keys and store.exists("patients"):
+        previous = read_model(store)
+        stored = {r.table_name: r.last_key for r in store.read("last_keys").collect()} if store.exists("last_keys") else {}
+        last = lk.last_keys(previous, stored)
+        model = lk.keep_keys(model, previous, last)
+        given["last_keys"] = spark.createDataFrame(list(lk.last_keys(model, last).items()), "table_name string, last_key long")
+    dq.validate_model(model)
+    outputs = {**model.tables(), "quarantine": model.quarantine, **given}
     store.write_all(outputs, TABLE_SORT)
     written = read_model(store, store.version)
     return LoadResult(store, written, table_counts(written))

@@ -10,11 +10,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,29 +58,37 @@ class TableStore:
 
     def read(self, name: str, version: str | None = None) -> DataFrame:
         """The newest committed ``name``, or that of the given version."""
-        found = self._newest(name, version)
-        if found is None:
-            raise FileNotFoundError(f"no committed version of {name} in {self.root}")
-        return self.spark.read.schema(StructType.fromJson(json.loads(found["fields"]))).parquet(found["folder"])
+        return self.read_all([name], version)[name]
+
+    def read_all(self, names: Sequence[str], version: str | None = None) -> dict[str, DataFrame]:
+        """Several tables, looked up in one pass over the commits."""
+        found = self._newest(names, version)
+        for name in names:
+            if name not in found:
+                raise FileNotFoundError(f"no committed version of {name} in {self.root}")
+        read = lambda row: self.spark.read.schema(StructType.fromJson(json.loads(row["fields"]))).parquet(row["folder"])
+        return {name: read(found[name]) for name in names}
 
     def exists(self, name: str) -> bool:
         """Whether ``name`` was ever committed; a store that can't be read raises its error."""
-        return self._newest(name, None) is not None
+        return name in self._newest([name], None)
 
     def _commits(self) -> str:
         return f"{self.root}/commits"
 
-    def _newest(self, name: str, version: str | None):
+    def _newest(self, names: Sequence[str], version: str | None) -> dict[str, Row]:
+        """The newest commit of each of the tables that has one."""
         try:
-            commits = self.spark.read.parquet(self._commits())
+            commits = self.spark.read.schema(COMMITS).parquet(self._commits())
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
-                return None
+                return {}
             raise
-        mine = commits.where(F.col("name") == name)
+        mine = commits.where(F.col("name").isin(list(names)))
         if version is not None:
             mine = mine.where(F.col("version") == version)
-        return mine.orderBy(F.desc("version"), F.desc("committed")).first()
+        newest = mine.groupBy("name").agg(F.max_by(F.struct("folder", "fields"), F.struct("version", "committed")).alias("found"))
+        return {r["name"]: r["found"] for r in newest.collect()}
 
 
 def upsert(target: DataFrame, updates: DataFrame, keys: list[str] | str = "_id") -> DataFrame:
