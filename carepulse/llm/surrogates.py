@@ -3,8 +3,9 @@
 Every distinct entity gets one surrogate, drawn from a keyed hash: digits stay digits, a card number keeps
 its network and stays as valid as it was, an address stays an address, a name keeps its gender and script.
 Equal entities, also in another format, get equal surrogates, and different ones different surrogates:
-those that collide with each other or with an entity of the corpus are drawn again.  All work is done by
-Spark's own functions.
+those that collide with each other or with an entity of the corpus are drawn again.  A name is recognized after a
+title; where its words stand alone in the same text they get the same surrogates.  All work is done by Spark's own
+functions.
 """
 
 from __future__ import annotations
@@ -17,19 +18,25 @@ from pyspark.sql import functions as F
 from carepulse.functions.lineage import checkpoint
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-_TITLES = {"m": r"Mr\.?|Herr|Monsieur|Señor|господин", "f": r"Mrs\.?|Ms\.?|Miss|Frau|Madame|Señora|госпожа"}
+_TITLES = {"m": r"Mr\.?|Herr|Monsieur|Señor|господин", "f": r"Mrs\.?|Ms\.?|Miss|Frau|Madame|Señora|госпожа",
+           "either": r"Dr\.?|Doctor|Prof\.?|Professor|доктор|профессор"}
+_TITLE = rf"(?:(?:{'|'.join(_TITLES.values())}) )"
+#: A word that may be a name: hyphens and apostrophes belong to it, an ending 's doesn't.
+_NAME = r"\p{Lu}(?:\p{L}|['-](?!s(?!\p{L}))\p{L})++"
 #: What is looked for, by kind; possessive quantifiers keep long words from being read again and again.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": rf"(?<![0-9A-Za-z.])(?:{_OCTET}\.){{3}}{_OCTET}(?![0-9A-Za-z]|\.[0-9])",
-    "card": r"(?<![0-9A-Za-z+-])[2-6][0-9]{3}(?:[0-9]{12}|(?: [0-9]{4}){3}|(?:-[0-9]{4}){3})(?![0-9A-Za-z])",
+    "card": r"(?<![0-9A-Za-z+-])(?:[2-6][0-9]{3}(?:[0-9]{12}|(?: [0-9]{4}){3}|(?:-[0-9]{4}){3})|3[47][0-9]{2}(?:[0-9]{11}| [0-9]{6} [0-9]{5}|-[0-9]{6}-[0-9]{5}))(?![0-9A-Za-z])",
     "ssn": r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])",
-    "phone": r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])",
-    "name": rf"(?<![\p{{L}}])(?:{_TITLES['f']}|{_TITLES['m']}) \p{{Lu}}[\p{{L}}'-]++(?: \p{{Lu}}[\p{{L}}'-]++)?",
+    "phone": r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])"
+             r"|(?<![0-9A-Za-z+])\+(?=[1-9](?:[ .-]?[0-9]){7})[0-9]{1,3}(?:[ .-]?[0-9]{2,5}){2,4}(?![0-9A-Za-z])"
+             r"|(?<![0-9A-Za-z+.,_/=-])[2-9][0-9]{9}(?![0-9A-Za-z_/=-]|[.,][0-9])",
+    "name": rf"(?<!\p{{L}}){_TITLE}++{_NAME}(?: {_NAME})?",
 }
 ENTITY = "|".join(PATTERNS.values())
 #: Cheap test that every text with an entity passes.
-HINT = rf"[0-9@]|{_TITLES['f']}|{_TITLES['m']}"
+HINT = rf"[0-9@]|{_TITLE}"
 
 
 def _pick(seed: Column, place: Column | int, choices: Column | int) -> Column:
@@ -117,22 +124,26 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
 
 
 def _parts(value: Column) -> Column:
-    """Kinds and entities in one found string: addresses in lower case, numbers without format, names by word."""
+    """Kinds and entities in one found string: addresses in lower case, numbers without format, names by word.
+
+    A phone number is known by its last ten digits, without a country code that stands apart.
+    """
     digits = F.regexp_replace(value, "[^0-9]", "")
     is_kind = {k: value.rlike(f"^(?:{p})$") for k, p in PATTERNS.items()}
     script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic_").otherwise("latin_")
-    gender = F.when(value.rlike(f"^(?:{_TITLES['f']}) "), "given_f").otherwise("given_m")
-    words = F.slice(F.split(value, " "), 2, 2)
+    gender = F.when(value.rlike(f"(?:^| )(?:{_TITLES['f']}) "), "given_f").when(value.rlike(f"(?:^| )(?:{_TITLES['m']}) "), "given_m").otherwise("given")
+    words = F.split(F.regexp_replace(value, f"^{_TITLE}++", ""), " ")
+    local = F.regexp_replace(F.regexp_replace(value, r"^\+[0-9]{1,3}[ .-]", ""), "[^0-9]", "")
     part = lambda kind, entity: F.struct(F.lit(kind).alias("kind") if isinstance(kind, str) else kind.alias("kind"), entity.alias("entity"))
     name = F.when(F.size(words) == 2, F.array(part(F.concat(script, gender), F.get(words, F.lit(0))), part(F.concat(script, F.lit("family")), F.get(words, F.lit(1))))
                   ).otherwise(F.array(part(F.concat(script, F.lit("family")), F.get(words, F.lit(0)))))
     return (F.when(is_kind["email"], F.array(part("email", F.lower(value)))).when(is_kind["ip"], F.array(part("ip", value)))
             .when(is_kind["card"], F.array(part("card", digits))).when(is_kind["ssn"], F.array(part("ssn", digits)))
-            .when(is_kind["phone"], F.array(part("phone", F.substring(digits, -10, 10)))).otherwise(name))
+            .when(is_kind["phone"], F.array(part("phone", F.substring(local, -10, 10)))).otherwise(name))
 
 
 def _formatted(value: Column, surrogates: Column) -> Column:
-    """The surrogates in the format of the found string: digits one by one from the right, names after the title."""
+    """The surrogates in the format of the found string: digits one by one from the right, names after their titles."""
     drawn = F.get(surrogates, F.lit(0))
 
     def one(char: Column, i: Column) -> Column:
@@ -141,7 +152,15 @@ def _formatted(value: Column, surrogates: Column) -> Column:
 
     numbers = F.array_join(F.transform(F.split(value, ""), one), "")
     return (F.when(value.contains("@") | value.rlike(f"^(?:{PATTERNS['ip']})$"), drawn).when(value.rlike("[0-9]"), numbers)
-            .otherwise(F.concat_ws(" ", F.substring_index(value, " ", 1), F.array_join(surrogates, " "))))
+            .otherwise(F.concat(F.regexp_extract(value, f"^{_TITLE}++", 0), F.array_join(surrogates, " "))))
+
+
+def _mentions(text: Column, names: Column) -> Column:
+    """(text, n): ``text`` with the words of ``names`` (entity, surrogate) replaced, and how many there were."""
+    word = rf"(?<!\p{{L}}){_NAME}"
+    found = F.transform(F.regexp_extract_all(text, F.lit(word), F.lit(0)), lambda w: F.struct(w.alias("old"), F.get(F.filter(names, lambda name: name["entity"] == w), F.lit(0))["surrogate"].alias("new")))
+    merged = F.zip_with(F.split(text, word, -1), found, lambda a, b: F.concat(a, F.coalesce(b["new"], b["old"], F.lit(""))))
+    return F.struct(F.array_join(merged, "").alias("text"), F.size(F.filter(found, lambda w: w["new"].isNotNull())).alias("n"))
 
 
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
@@ -159,15 +178,19 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     values = checkpoint(found.select(F.explode("values").alias("value")).distinct().select("value", _parts(F.col("value")).alias("parts")))
     parts = values.select("value", F.posexplode("parts").alias("place", "part")).select("value", "place", "part.*")
     table = surrogate_table(parts.select("kind", "entity"), key)
-    drawn = parts.join(table, ["kind", "entity"]).groupBy("value").agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("drawn"))
-    drawn = drawn.select("value", _formatted(F.col("value"), F.col("drawn.surrogate")).alias("new"))
+    is_name = F.col("kind").rlike("^(?:latin|cyrillic)_")
+    drawn = parts.join(table, ["kind", "entity"]).groupBy("value").agg(
+        F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("drawn"), F.collect_set(F.when(is_name, F.struct("entity", "surrogate"))).alias("names"))
+    drawn = drawn.select("value", _formatted(F.col("value"), F.col("drawn.surrogate")).alias("new"), "names")
     new = found.select("_text", F.posexplode("values").alias("place", "value")).join(drawn, "value")
-    new = checkpoint(new.groupBy("_text").agg(F.array_sort(F.collect_list(F.struct("place", "new"))).alias("_new")))
-    between = F.split(text, ENTITY, -1)
-    merged = F.array_join(F.zip_with(between, F.col("_new.new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    new = checkpoint(new.groupBy("_text").agg(
+        F.array_sort(F.collect_list(F.struct("place", "new"))).alias("_new"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("names")))).alias("_names")))
+    between = F.transform(F.split(text, ENTITY, -1), lambda piece: F.when(F.size("_names") > 0, _mentions(piece, F.col("_names"))).otherwise(F.struct(piece.alias("text"), F.lit(0).alias("n"))))
+    merged = F.array_join(F.zip_with(F.col("_between.text"), F.col("_new.new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    n_replaced = F.size("_new") + F.aggregate("_between.n", F.lit(0), lambda total, n: total + n)
     rest = [F.col(f"`{c}`") for c in docs.columns]
-    changed = docs.where(has).withColumn("_text", F.sha2(text, 256)).join(new, "_text").select(
-        *[merged.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns], F.size("_new").alias("n_replaced"))
+    changed = docs.where(has).withColumn("_text", F.sha2(text, 256)).join(new, "_text").withColumn("_between", between).select(
+        *[merged.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns], n_replaced.alias("n_replaced"))
     return docs.where(~has).select(*rest, F.lit(0).alias("n_replaced")).unionByName(changed)
 
 

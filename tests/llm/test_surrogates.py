@@ -31,6 +31,26 @@ def test_format_and_coreference(documents):
     assert got[5:] == rows[5:]
 
 
+def test_no_name_or_number_is_left(documents):
+    rows = ["Dr. Miller came", "Call +49 30 1234567 or +49301234567 or 5551234567.", "Card 3782 822463 10005 or 378282246310005",
+            "Mrs. Anna Miller called. Miller said so, and Anna's mail is a@b.example. Millers and Annabel stay.", "Prof. Dr. Anna O'Neill-Lee met Herr Dr. Braun; O'Neill-Lee left Braun's house"]
+    got = replaced(documents(rows))
+    name = re.fullmatch(r"Dr\. ([A-Z][a-z]+) came", got[0]).group(1)
+    phones = re.fullmatch(r"Call \+49 ([0-9]{2} [0-9]{7}) or \+[0-9]{11} or ([0-9]{10})\.", got[1]).groups()
+    assert name != "Miller" and phones[0] != "30 1234567" and phones[1] != "5551234567" and "301234567" not in got[1]
+    a, b = re.fullmatch(r"Card (3[0-9]{3} [0-9]{6} [0-9]{5}) or (3[0-9]{14})", got[2]).groups()
+    assert a.replace(" ", "") == b != "378282246310005" and luhn(b) == 0
+    given, family, family2, given2 = re.fullmatch(r"Mrs\. ([A-Z][a-z]+na) ([A-Z][a-z]+) called\. (\w+) said so, and (\w+)'s mail is \S+@example\.[a-z]+\. Millers and Annabel stay\.", got[3]).groups()
+    assert (given, family) == (given2, family2) and family == name
+    given, one, two, three, four = re.fullmatch(r"Prof\. Dr\. (\w+) (\w+) met Herr Dr\. (\w+); (\w+) left (\w+)'s house", got[4]).groups()
+    assert one == three and two == four and not {"Anna", "Braun"} & {given, two}
+
+
+def test_clean_texts_stay(documents, prose):
+    rows = ["Version 2.0 of 2019-01-01, 12345 words, a1b2c3, 1700000000 seconds, +12 34 56, 3.14159265358", "A doctor came. The Miller sang, and Will will.", prose(500), "id 98765432101, 0x5551234567, 5551234567.25"]
+    assert replaced(documents(rows)) == rows
+
+
 def test_distinct_entities_stay_distinct(spark):
     """So many short addresses that hashes must collide, and surrogates that could be other entities."""
     entities = [("email", f"{a}{b}@x.example") for a in "abcdefghijklmnopqrstuvwxyz" for b in "0123456789"]
