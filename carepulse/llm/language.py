@@ -153,10 +153,10 @@ def identify(docs: DataFrame, model: LanguageModel, text: Column, declared: Colu
         F.get(names, F.col("best")).alias("text_language"), (F.col("best").isNotNull() & (probability >= min_probability)).alias("accepted"))
 
 
-def identify_documents(docs: DataFrame) -> DataFrame:
+def identify_documents(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Languages of documents whose ``lang`` is a declaration and whose ``source`` is the host."""
     model = train(docs, "text", "lang")
-    return identify(docs, model, F.col("text"), F.col("lang"), F.col("source"))
+    return identify(docs, model, F.col("text"), F.col("lang"), F.col("source"), id_col)
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:

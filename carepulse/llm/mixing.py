@@ -50,7 +50,7 @@ def due(share, slope):
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-        max_repeats: int = MAX_REPEATS, seed: int = 5, group_rows: int = GROUP_ROWS) -> DataFrame:
+        max_repeats: int = MAX_REPEATS, seed: int = 5, group_rows: int = GROUP_ROWS, row_col: str | None = None) -> DataFrame:
     """Rows of ``docs`` that have words to be read, with how often and when.
 
     One row per row of ``docs``: its id, ``source``, ``size`` (words), ``source_size``, ``target``, ``repeats``
@@ -58,12 +58,14 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     first due, 0 to 1; NULL if never).  A source's rows are read in a seeded random order, whole rounds first;
     the last round stops when the target is met, so the taken words miss it by less than one document.
     Heavier sources are read more towards the end of training, lighter ones towards its start.  NULL texts have
-    no words and are not read; NULL sources are one source; repeated rows each count.
+    no words and are not read; NULL sources are one source; repeated rows each count.  ``row_col``, a column that
+    tells rows apart, is passed on if given.
     """
+    row = [F.col(row_col)] if row_col else []
     size = F.size(F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD), F.lit(0))).cast("long")
     rows = checkpoint(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"),
-        F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("order")))
+        F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("order"), *row))
     groups = 1 << max(0, (rows.count() // group_rows)).bit_length() + 2
     rows = rows.withColumn("group", F.pmod("order", F.lit(groups)))
     grouped = checkpoint(rows.groupBy("source", "group").agg(F.sum("size").alias("words")))
@@ -80,23 +82,23 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     last = (F.col("before") + F.col("size") / 2 < F.col("target") - rounds * F.col("source_size")).cast("int")
     repeats = F.when(F.col("size") == 0, 0).otherwise(F.least(rounds + last, F.lit(max_repeats))).cast("int")
     slope = (F.col("weight") - 2) * F.lit(0.8)
-    out = placed.select("id", "r.source", "size", "source_size", "target", "weight", before.alias("before")).withColumn("repeats", repeats)
+    out = placed.select("id", "r.source", "size", "source_size", "target", "weight", before.alias("before"), *row).withColumn("repeats", repeats)
     position = F.when(F.col("repeats") > 0, due(F.least(F.lit(1.0), F.col("before") / F.col("target")), slope))
     return out.select(F.col("id").alias(id_col), "source", "size", "source_size", "target", "weight", "before", "repeats",
-                      (F.col("size") * F.col("repeats")).alias("taken"), position.alias("position"))
+                      (F.col("size") * F.col("repeats")).alias("taken"), position.alias("position"), *row)
 
 
-def in_training_order(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def in_training_order(docs: DataFrame, mixed: DataFrame, row_col: str = "doc_id") -> DataFrame:
     """The columns of ``docs``, each row as often as the mix reads it, range-sorted by the moment it is due.
 
-    Ids must be unique; rows whose id is NULL or not in the mix are left out.
+    ``row_col`` must tell the rows apart; ``mix`` passes it on.  Rows where it is NULL are left out.
     """
     share = (F.col("before") + F.col("round") * F.col("source_size")) / F.col("target")
     reads = mixed.where("repeats > 0").select(
-        F.col(id_col).alias("_read_id"), "before", "source_size", "target", "weight",
+        F.col(row_col).alias("_read_id"), "before", "source_size", "target", "weight",
         F.explode(F.sequence(F.lit(0), F.col("repeats") - 1)).alias("round"))
     reads = reads.select("_read_id", due(F.least(F.lit(1.0), share), (F.col("weight") - 2) * F.lit(0.8)).alias("_due"))
-    joined = docs.join(reads, docs[id_col] == reads["_read_id"])
+    joined = docs.join(reads, docs[row_col] == reads["_read_id"])
     return joined.orderBy("_due", "_read_id").select(*[docs[f"`{c}`"] for c in docs.columns])
 
 

@@ -260,6 +260,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How much of every document is repeated elsewhere, and a digest of what stays."""
+    """How much of every document is repeated elsewhere, and what stays.
+
+    ``text`` is what stays as text; the halves of a character that was cut become U+FFFD.
+    """
     cut = remove_repeats(spark.read.parquet(f"{source_dir}/documents.parquet"))
-    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

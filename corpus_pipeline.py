@@ -1,8 +1,9 @@
 """From raw documents to training tokens: language, copies, personal data, mixture, tokens.
 
 Each stage takes the documents that the one before it left, and all but the last return the columns of
-``documents``.  Stages are written to the shared checkpoint folder and read again, so a lost executor costs no
-more than the stage that runs.  Ids of documents must be unique; the stages that drop documents keep rows without one.
+``documents``, others included.  Stages are written to the shared checkpoint folder and read again, so a lost
+executor costs no more than the stage that runs.  Where a stage needs to tell rows apart it numbers them first, so
+documents without an id or with the same one are treated like any others.
 """
 
 from __future__ import annotations
@@ -16,19 +17,27 @@ from carepulse.functions.lineage import checkpoint
 from carepulse.llm import bpe, language, mixing, simhash, surrogates
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without those whose id is in ``ids``, which is written first so that its size is known."""
-    return docs.join(checkpoint(ids.select("doc_id").where("doc_id is not null").distinct()), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs``, written with a number in each row, and the name of that column."""
+    row = "_row"
+    while row in docs.columns:
+        row = f"_{row}"
+    return checkpoint(docs.withColumn(row, F.monotonically_increasing_id())), row
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that have letters and a recognizable language."""
-    return _without(docs, language.identify_documents(docs).where(~F.col("accepted")))
+    rows, row = _numbered(docs)
+    rejected = checkpoint(language.identify_documents(rows, row).where(~F.col("accepted")).select(row))
+    return rows.join(rejected, row, "left_anti").select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    return _without(docs, simhash.near_duplicates(docs).where("doc_id <> component_id"))
+    """The document with the smallest id of each group of near-duplicates; one without an id only if none has one."""
+    rows, row = _numbered(docs)
+    groups = simhash.near_duplicates(rows, row).select(row, "component_id").join(rows.select(row, "doc_id"), row)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))[row]
+    return rows.join(checkpoint(groups.groupBy("component_id").agg(first.alias(row)).select(row)), row, "left_semi").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +47,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def in_target_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in training order, each as often as its source's target asks."""
-    return mixing.in_training_order(docs, mixing.mix(docs))
+    rows, row = _numbered(docs)
+    return mixing.in_training_order(rows, mixing.mix(rows, row_col=row), row).select(docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
