@@ -6,13 +6,15 @@ index is spread over the cluster:
 
 1. Of the phrases in each window of ``LENGTH`` words the one with the least hash is its address, so equal windows
    have equal addresses.  The reference block that an address belongs to holds every stretch of words within reach
-   of that phrase, wherever it occurs, so a document needs to visit no other block for it.
+   of that phrase, wherever it occurs, so a document needs to visit no other block for it.  Copies that a task
+   finds among its own documents are settled there; only the first of them goes to the block.
 2. A stretch that appeared in an earlier document is copied whole.  Copied stretches that follow each other in the
    source too are one factor; of several sources the one that reaches farthest is taken.
 3. Where a stretch is new but its phrase isn't, a factor begins or ends near it.  Each window there is looked up
    by itself.
 
-Words are compared by 64-bit hashes of their sequence.
+Words are compared by 64-bit hashes of their sequence.  Blocks are read in bounded memory; the windows of a phrase
+with more stretches than fit are all looked up by themselves.
 """
 
 from __future__ import annotations
@@ -22,11 +24,12 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.functions.lineage import checkpoint
-from carepulse.llm.buckets import starts_of_runs
+from carepulse.llm.buckets import starts_of_runs, whole_buckets
 
 LENGTH, PHRASE = 13, 5
 #: How many windows hold a phrase, and bytes hashed at once.
@@ -125,16 +128,61 @@ def _groups(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[list[l
         yield group
 
 
+def _sources(phrase: np.ndarray, stretch: np.ndarray, doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows in order of phrase and stretch, and for each of them the first row with that stretch."""
+    order = np.lexsort((at, doc, stretch, phrase))
+    phrase, stretch = phrase[order], stretch[order]
+    firsts = np.flatnonzero(np.concatenate([[True], (phrase[1:] != phrase[:-1]) | (stretch[1:] != stretch[:-1])]))
+    return order, np.repeat(order[firsts], np.diff(np.append(firsts, len(order))))
+
+
 def _addressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts, row, doc in _groups(batches, "row", "doc"):
+    """The stretches of all texts.  One that came in an earlier document of the same group has its ``source`` already."""
+    for texts, check, doc in _groups(batches, "check", "doc"):
         text, at, phrase, stretch = stretches(texts)
-        columns = [phrase, stretch, np.array(doc, np.int64)[text], np.array(row, np.int64)[text], at.astype(np.int32)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["phrase", "stretch", "doc", "row", "at"])
+        if not len(at):
+            continue
+        doc, check = np.array(doc, np.int64)[text], np.array(check, np.int32)[text]
+        order, source = _sources(phrase, stretch, doc, at)
+        copied = doc[order] > doc[source]
+        # What is settled needs no block and is spread evenly.
+        phrase = np.where(copied, _mix((doc[order] + at[order]).view(np.uint64) + np.uint64(1)).view(np.int64), phrase[order])
+        columns = [phrase, stretch[order], doc[order], check[order], at[order].astype(np.int32)]
+        found = [pa.array(doc[source], mask=~copied), pa.array(at[source].astype(np.int32), mask=~copied)]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *found], ["phrase", "stretch", "doc", "check", "at", "source", "source_at"])
+
+
+def _looked_up(limit: int):
+    """The stretches with a source in an earlier document, and without one those that may hold part of another's."""
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, oversized in whole_buckets(batches, "phrase", limit):
+            settled = table.filter(pc.is_valid(table.column("source"))).select(["doc", "check", "at", "source", "source_at"])
+            yield from settled.to_batches()
+            table = table.filter(pc.is_null(table.column("source")))
+            if not table.num_rows:
+                continue
+            phrase, stretch, doc, check, at = (table.column(c).to_numpy() for c in ("phrase", "stretch", "doc", "check", "at"))
+            order, source = _sources(phrase, stretch, doc, at)
+            runs = starts_of_runs(phrase[order])
+            sizes = np.diff(np.append(runs, len(order)))
+            shared = np.minimum.reduceat(doc[order], runs) < np.maximum.reduceat(doc[order], runs)
+            varied = np.minimum.reduceat(stretch[order], runs) < np.maximum.reduceat(stretch[order], runs)
+            copied = doc[order] > doc[source]
+            open_ = ~copied & np.repeat(shared & varied, sizes)
+            if oversized:
+                copied, open_ = np.zeros(len(order), bool), np.ones(len(order), bool)
+            kept = copied | open_
+            order, source, known = order[kept], source[kept], copied[kept]
+            columns = [*(pa.array(x[order]) for x in (doc, check, at)), pa.array(doc[source], mask=~known), pa.array(at[source], mask=~known)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc", "check", "at", "source", "source_at"])
+
+    return look_up
 
 
 def _open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The windows that hold one of the open phrases."""
-    for texts, row, doc, open_ in _groups(batches, "row", "doc", "open"):
+    for texts, check, doc, open_ in _groups(batches, "check", "doc", "open"):
         hashes = Sequences(texts)
         text = np.repeat(np.arange(len(texts)), [len(x) for x in open_])
         at = np.concatenate([np.array(x, np.int64) for x in open_]) + hashes.begins[text]
@@ -143,8 +191,8 @@ def _open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         inside = (window >= hashes.begins[text]) & (window + LENGTH <= hashes.ends[text])
         window, first = np.unique(window[inside], return_index=True)
         text = text[inside][first]
-        columns = [hashes(window, window + LENGTH).view(np.int64), np.array(doc, np.int64)[text], np.array(row, np.int64)[text], (window - hashes.begins[text]).astype(np.int32)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["window", "doc", "row", "start"])
+        columns = [hashes(window, window + LENGTH).view(np.int64), np.array(doc, np.int64)[text], np.array(check, np.int32)[text], (window - hashes.begins[text]).astype(np.int32)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["window", "doc", "check", "start"])
 
 
 def parse(copied: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
@@ -189,7 +237,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), pa.array(factors, kind)], ["id", "n_words", "kept", "factors"])
 
 
-def remove_copied(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_copied(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bucket_limit: int = 500_000) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_words``, ``kept`` (the words that stay, one space between) and ``factors``.
 
     A word goes if a window of 13 words that covers it also starts in a document with a smaller id; so the first
@@ -199,27 +247,24 @@ def remove_copied(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     the same document and leave each other alone.  Other columns are not read.
     """
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
-    rows = docs.select(F.xxhash64(F.col(id_col), F.col(text_col)).alias("row"), F.col(id_col).cast("long").alias("id"), text.alias("text"))
-    texts = rows.select("row", F.coalesce("id", F.lit(NO_ID)).alias("doc"), "text").where(F.octet_length("text") >= 2 * LENGTH - 1)
-    found = checkpoint(texts.mapInArrow(_addressed, "phrase long, stretch long, doc long, row long, at int"))
-    docs_of = found.groupBy("phrase").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-    # Written tables on both sides let adaptive execution split the rows of a very common phrase.
-    found = checkpoint(found.join(checkpoint(docs_of.where("first < last").select("phrase")), "phrase"))
-    reference = checkpoint(found.groupBy("phrase", "stretch").agg(F.min(F.struct("doc", "at")).alias("source")))
-    varied = reference.groupBy("phrase").agg(F.count("*").alias("n")).where("n > 1").select("phrase")
-    found = found.join(reference, ["phrase", "stretch"])
+    # Rows are told apart by id and a checksum of the text; those equal in both have the same result.
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"), F.hash(text).alias("check"), text.alias("text"))
+    texts = rows.select("doc", "check", "text").where(F.octet_length("text") >= 2 * LENGTH - 1)
+    found = texts.mapInArrow(_addressed, "phrase long, stretch long, doc long, check int, at int, source long, source_at int")
+    found = found.repartition("phrase").sortWithinPartitions("phrase").mapInArrow(_looked_up(bucket_limit), "doc long, check int, at int, source long, source_at int")
+    found = checkpoint(found)
 
     before = F.least("at", F.lit(REACH - 1))
-    whole = found.where("doc > source.doc").select(
-        "row", (F.col("at") - before).alias("start"), (before + LENGTH).alias("length"), F.col("source.doc").alias("source"), (F.col("source.at") - before).alias("source_start"))
-    open_ = found.where("doc = source.doc").join(checkpoint(varied), "phrase").groupBy("row").agg(F.collect_set("at").alias("open"))
-    windows = checkpoint(texts.join(open_, "row").mapInArrow(_open_windows, "window long, doc long, row long, start int"))
-    first = windows.groupBy("window").agg(F.min(F.struct("doc", "start")).alias("source"))
-    edges = windows.join(first, "window").where("doc > source.doc").select(
-        "row", "start", F.lit(LENGTH).alias("length"), F.col("source.doc").alias("source"), F.col("source.start").alias("source_start"))
-    copied = whole.unionByName(edges).groupBy("row").agg(F.collect_set(F.struct("start", "length", "source", "source_start")).alias("copied"))
-
-    cut = rows.join(copied, "row", "left").select("id", "text", "copied").mapInArrow(
+    whole = found.where("source is not null").select(
+        "doc", "check", (F.col("at") - before).alias("start"), (before + LENGTH).alias("length"), "source", (F.col("source_at") - before).alias("source_start"))
+    open_ = found.where("source is null").groupBy("doc", "check").agg(F.collect_set("at").alias("open"))
+    windows = checkpoint(texts.join(open_, ["doc", "check"]).mapInArrow(_open_windows, "window long, doc long, check int, start int"))
+    first = windows.groupBy("window").agg(F.min(F.struct("doc", "start")).alias("first"))
+    edges = windows.join(first, "window").where("doc > first.doc").select(
+        "doc", "check", "start", F.lit(LENGTH).alias("length"), F.col("first.doc").alias("source"), F.col("first.start").alias("source_start"))
+    copied = whole.unionByName(edges).groupBy("doc", "check").agg(F.collect_set(F.struct("start", "length", "source", "source_start")).alias("copied"))
+
+    cut = rows.join(copied, ["doc", "check"], "left").select("id", "text", "copied").mapInArrow(
         _cut, "id long, n_words long, kept binary, factors array<struct<start:long,length:long,source:long,source_start:long>>")
     return cut.select(F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), "n_words", F.col("kept").cast("string").alias("kept"), "factors")
 

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from carepulse.llm import factors
 
@@ -36,9 +37,12 @@ def made_up(prose):
     return rows
 
 
-def test_equal_to_all_windows_of_13_words(spark, documents, prose):
+@pytest.mark.parametrize("limit", [500_000, 3])
+def test_equal_to_all_windows_of_13_words(spark, documents, prose, limit):
     rows = made_up(prose)
-    got = {r.doc_id: r for r in factors.remove_copied(documents(rows)).collect()}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10 if limit < 10 else 10_000)
+    got = {r.doc_id: r for r in factors.remove_copied(documents(rows).repartition(5), bucket_limit=limit).collect()}
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     for i, kept in enumerate(plain(enumerate(rows))):
         assert got[i].kept == kept, i
         words = (rows[i] or "").encode().split()
