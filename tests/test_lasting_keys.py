@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from carepulse.operators import lasting_keys, quality
+from carepulse.operators.model import MODEL_TABLES, ClinicalModel
 from carepulse.plans import pipeline
 from carepulse.sources.raw import RawExtracts
 
@@ -41,13 +42,14 @@ def test_keys_last_over_three_loads(spark, data_root, scratch):
         assert all(r[1] == parents.get(r[0]) for r in links) and any(r[1] for r in links)
 
 
-def test_keys_of_rows_that_are_gone_are_not_given_again(spark, data_root, scratch):
-    source = f"{data_root}/sf0.001"
-    extracts, fewer = RawExtracts(spark, source), f"{scratch}/fewer"
-    largest = pipeline.load_model(spark, source, f"{scratch}/model").model.patients.orderBy(F.desc("patient_id")).first()
-    for name in EXTRACTS:
-        rows = extracts.read(name)
-        (rows.where(F.col("id") != largest.patient_source_id) if name == "patients" else rows).write.parquet(RawExtracts(spark, fewer).path(name))
-    pipeline.load_model(spark, fewer, f"{scratch}/model", keep_keys=True)
-    again = pipeline.load_model(spark, source, f"{scratch}/model", keep_keys=True).model.patients
-    assert again.where(F.col("patient_source_id") == largest.patient_source_id).first().patient_id == largest.patient_id + 1
+def test_keys_of_rows_that_are_gone_are_not_given_again(spark):
+    """Key 9 was given to a row that no load has any more."""
+    rows = spark.createDataFrame([("a",), ("b",), ("c",), ("d",)], "id string")
+    known = spark.createDataFrame([("b", 7), ("d", 2), ("gone", 1)], "id string, _key long")
+    assert {r.id: r["_key"] for r in lasting_keys._keys(rows, known, ["id"], 9).collect()} == {"a": 10, "b": 7, "c": 11, "d": 2}
+
+
+def test_last_keys_never_fall(spark):
+    table = spark.createDataFrame([(i, i, i, i, i, i, i, i, i, i) for i in (3, 5)], ", ".join(f"{key} long" for key in quality.MODEL_KEYS.values()))
+    model = ClinicalModel(**dict.fromkeys(MODEL_TABLES, table))
+    assert lasting_keys.last_keys(model, {"patients": 8, "payers": 4}) == dict.fromkeys(MODEL_TABLES, 5) | {"patients": 8}
