@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions.numeric import half_up_ratio, percent
 from carepulse.operators.model import ClinicalModel
-
-READMISSION_HOURS = 30 * 24
+from carepulse.operators.readmission import discharges
 
 
 def _money(total: Column) -> Column:
@@ -63,18 +60,9 @@ def payer_utilization(model: ClinicalModel) -> DataFrame:
         *[_money(F.col(c)).alias(c) for c in ("medication_total", "medication_covered")])
 
 
-def _micros(time: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), time)
-
-
-def readmissions(model: ClinicalModel, hours: int = READMISSION_HOURS) -> DataFrame:
-    """Discharges per organization name, and those followed by another stay of the patient within ``hours``."""
-    stays = model.encounters.where(F.lower("class") == "inpatient").select("patient_source_id", "org_source_id", "start", "stop")
-    starts = stays.select("patient_source_id", _micros(F.col("start")).alias("time"), _micros(F.col("start")).alias("begins"))
-    stops = stays.where("stop is not null").select("patient_source_id", "org_source_id", _micros(F.col("stop")).alias("time"), F.lit(True).alias("discharge"))
-    later = Window.partitionBy("patient_source_id").orderBy("time").rangeBetween(1, hours * 3_600_000_000)
-    events = stops.unionByName(starts, allowMissingColumns=True).withColumn("again", F.min("begins").over(later))
-    counts = events.where("discharge").groupBy("org_source_id").agg(F.count(F.lit(1)).alias("discharges"), F.count("again").alias("readmitted"))
+def readmissions(model: ClinicalModel) -> DataFrame:
+    """Discharges per organization name, and those followed by another stay of the patient within 30 days."""
+    counts = discharges(model.encounters).groupBy("org_source_id").agg(F.count(F.lit(1)).alias("discharges"), F.count_if("readmitted").alias("readmitted"))
     totals = _with_organization(counts, model).groupBy("organization").agg(F.sum("discharges").alias("discharges"), F.sum("readmitted").alias("readmitted"))
     return totals.withColumn("readmission_percent", percent(F.col("readmitted"), F.col("discharges"), 1, 5))
 

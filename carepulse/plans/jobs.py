@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from carepulse.operators import coverage, patterns, summaries
 from carepulse.operators import dashboard as db
 from carepulse.operators import model as mdl
 from carepulse.operators import quality as dq
+from carepulse.operators import readmission as ra
 from carepulse.operators import reports as rp
 from carepulse.operators import utilization as ut
 from carepulse.operators.records import PatientRecords, build_patient_records, get_patients, record_rows
@@ -535,6 +537,19 @@ def readmissions(spark: SparkSession, source_dir: str) -> DataFrame:
     return ut.readmissions(clinical_model(spark, source_dir))
 
 
+def readmission_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance of another stay within 30 days for discharges from July 2018 on, learned from those before June.
+
+    The outcomes learned from are known by the end of June; the last discharges scored still have 30 days to follow.
+    """
+    encounters = clinical_model(spark, source_dir).encounters
+    stays = ra.with_history(ra.discharges(encounters), encounters, F.lit(co.WINDOW_START).cast("date"))
+    path = f"{output_root(spark)}/models/readmission/{new_version()}"
+    ra.learn_risk(stays.where("stop < timestamp_ntz'2018-06-01'")).save(path)
+    later = stays.where("stop >= timestamp_ntz'2018-07-01' and stop < timestamp_ntz'2018-12-02'")
+    return ra.readmission_risk(LogisticRegressionModel.load(path), later)
+
+
 def peak_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Most encounters in progress at one moment per organization."""
     return ut.peak_occupancy(clinical_model(spark, source_dir))
