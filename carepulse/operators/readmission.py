@@ -16,6 +16,8 @@ from carepulse.functions.lineage import checkpoint
 READMISSION_DAYS = 30
 #: What a risk rests on: encounters and stays a day before the stay, as logarithms.
 FACTS = ["encounter_rate", "stay_rate"]
+#: Days between two encounters, and between two stays, of a patient of whom nothing is known.
+USUAL_DAYS = [50, 500]
 
 
 def _stays(encounters: DataFrame) -> DataFrame:
@@ -49,15 +51,17 @@ def with_history(stays: DataFrame, encounters: DataFrame, since: Column) -> Data
     """``stays`` with the ``FACTS`` known before the day on which each began.
 
     ``since`` is the day from which ``encounters`` are complete.  Rates, unlike counts, stay comparable while the
-    history grows.  They start from one encounter in 30 days and are rounded to tenths, so that few differ.
+    history grows.  They start from one in ``USUAL_DAYS`` and are rounded to tenths, so that few differ.
     """
     began = F.to_date(F.least("start", "stop")).alias("day")
     seen = encounters.select("patient_source_id", F.to_date("start").alias("day"), F.lit(1).alias("one"), F.when(F.lower("class") == "inpatient", 1).alias("stay"))
     daily = (seen.unionByName(stays.select("patient_source_id", began), allowMissingColumns=True)
              .groupBy("patient_source_id", "day").agg(F.count("one").alias("encounters"), F.count("stay").alias("stays")))
     before = _along_days(F.col("day"))
-    rate = lambda n: F.round(F.log((F.coalesce(F.sum(n).over(before), F.lit(0)) + 1) / (F.greatest(F.datediff("day", since), F.lit(0)) + 30)), 1)
-    facts = daily.select("patient_source_id", "day", rate("encounters").alias(FACTS[0]), rate("stays").alias(FACTS[1]))
+    known = F.greatest(F.datediff("day", since), F.lit(0))
+    rates = [F.round(F.log((F.coalesce(F.sum(n).over(before), F.lit(0)) + 1) / (known + usual)), 1).alias(fact)
+             for n, usual, fact in zip(("encounters", "stays"), USUAL_DAYS, FACTS)]
+    facts = daily.select("patient_source_id", "day", *rates)
     return stays.withColumn("day", began).join(facts, ["patient_source_id", "day"]).drop("day")
 
 

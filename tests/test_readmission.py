@@ -51,7 +51,7 @@ def test_history_ends_before_the_stay(spark, rows):
     everything, cut = facts(rows), FIRST + dt.timedelta(60)
     known = facts([r for r in rows if r[4] < cut])
     assert {k: v for k, v in everything.items() if k in known} == known and len(everything) > len(known) > 0
-    assert everything["edge1"] == (-3.4, -3.4)
+    assert everything["edge1"] == (-3.9, -6.2)
 
 
 def test_risk_follows_visits_and_is_stored(spark, rows, scratch):
