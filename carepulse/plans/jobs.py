@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from carepulse.functions.lineage import checkpoint
 from carepulse.operators import analytics as an
 from carepulse.operators import cohort as co
-from carepulse.operators import coverage, patterns, summaries
+from carepulse.operators import coverage, exchange, patterns, summaries
 from carepulse.operators import dashboard as db
 from carepulse.operators import model as mdl
 from carepulse.operators import quality as dq
@@ -593,6 +593,16 @@ def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return pl.nightly_refresh(spark, source_dir, f"{output_root(spark)}/nightly")
 
 
+def export_fhir_bundles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each model patient's whole history as an HL7 FHIR R4 bundle, also written as text files of one bundle a line."""
+    resources = exchange.patient_resources(clinical_model(spark, source_dir), StagedExtracts(spark, source_dir))
+    store = TableStore(spark, f"{output_root(spark)}/exchange")
+    store.write("bundles", exchange.patient_bundles(resources))
+    bundles = store.read("bundles", store.version)
+    bundles.select("bundle").write.text(f"{output_root(spark)}/exchange/ndjson/{store.version}")
+    return bundles
+
+
 # ---------------------------------------------------------------- coverage, patterns, stored summaries
 
 
