@@ -81,6 +81,13 @@ def search_conditions(records: PatientRecords, pattern: str = "diabet") -> DataF
         F.col("total_expenses"))
 
 
+def found_patients(docs: DataFrame) -> DataFrame:
+    """What a search shows of each stored record: the columns of ``search_conditions``."""
+    name, summary = F.col("demographics.name"), F.col("clinical_summary")
+    return docs.select("_id", full_name(name["first"], name["last"]).alias("name"), summary["total_encounters"].alias("total_encounters"),
+                       summary["healthcare_metrics"]["total_expenses"].alias("total_expenses"))
+
+
 def condition_prevalence(records: PatientRecords, terms: tuple[str, ...] = PREVALENCE_TERMS) -> DataFrame:
     """Patients and percent per term (case-insensitive substring), zeros included, in term order."""
     flags = [F.max(F.lower("description").contains(t.lower()).cast("int")).alias(f"t{i}")

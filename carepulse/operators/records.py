@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carepulse.functions.lookup import rows_with
 from carepulse.operators.model import ClinicalModel
 
 AS_OF = "2019-01-01"
@@ -273,7 +274,7 @@ def record_rows(docs: DataFrame) -> DataFrame:
 
 
 def get_patients(docs: DataFrame, ids: list[str] | DataFrame) -> DataFrame:
-    """Whole records by id: a pushed-down ``IN`` for a list, a semi-join for a frame."""
+    """Whole records by id, from a list or from a frame with ``_id``; few ids read only the row groups that hold them."""
     if isinstance(ids, DataFrame):
-        return docs.join(ids.select("_id"), "_id", "left_semi")
+        return rows_with(docs, "_id", ids)
     return docs.filter(F.col("_id").isin(list(ids)))

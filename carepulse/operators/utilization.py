@@ -68,10 +68,19 @@ def readmissions(model: ClinicalModel) -> DataFrame:
 
 
 def peak_occupancy(model: ClinicalModel) -> DataFrame:
-    """Most encounters in progress at one moment per organization, and the first moment with so many."""
+    """Most encounters in progress at one moment per organization, and the first moment with so many.
+
+    Changes are summed within each day, then the days of an organization are added up, so a large hospital's
+    history is spread over as many groups as it has days.
+    """
     closed = model.encounters.where("org_source_id is not null and stop > start")
     change = F.explode(F.array(F.struct(F.col("start").alias("time"), F.lit(1).alias("by")), F.struct(F.col("stop").alias("time"), F.lit(-1).alias("by"))))
-    changes = closed.select("org_source_id", change.alias("c")).groupBy("org_source_id", "c.time").agg(F.sum("c.by").alias("by"))
-    running = changes.withColumn("n", F.sum("by").over(Window.partitionBy("org_source_id").orderBy("time")))
-    peaks = running.groupBy("org_source_id").agg(F.max("n").alias("peak_encounters"), F.min_by("time", F.struct(-F.col("n"), F.col("time"))).alias("peak_start"))
+    day = F.col("c.time").cast("date").alias("day")
+    changes = closed.select("org_source_id", change.alias("c")).groupBy("org_source_id", day, "c.time").agg(F.sum("c.by").alias("by"))
+    running = changes.withColumn("n", F.sum("by").over(Window.partitionBy("org_source_id", "day").orderBy("time")))
+    first = lambda time: F.min_by(time, F.struct(-F.col("n"), F.col(time)))
+    days = running.groupBy("org_source_id", "day").agg(F.max("n").alias("most"), first("time").alias("time"), F.sum("by").alias("by"))
+    earlier = Window.partitionBy("org_source_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("n", F.coalesce(F.sum("by").over(earlier), F.lit(0)) + F.col("most"))
+    peaks = days.groupBy("org_source_id").agg(F.max("n").alias("peak_encounters"), first("time").alias("peak_start"))
     return _with_organization(peaks, model).select("org_source_id", "organization", "peak_encounters", "peak_start")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from carepulse.functions.lineage import checkpoint
 from carepulse.operators import analytics as an
 from carepulse.operators import cohort as co
+from carepulse.operators import condition_search as cs
 from carepulse.operators import coverage, exchange, patterns, summaries
 from carepulse.operators import dashboard as db
 from carepulse.operators import model as mdl
@@ -278,10 +279,15 @@ def build_patient_records_job(spark: SparkSession, source_dir: str) -> DataFrame
     return patient_records(spark, source_dir).documents()
 
 
+def _records_store(spark: SparkSession, source_dir: str) -> TableStore:
+    """Where the records of a delivery are kept."""
+    delivery = repr((source_dir.rstrip("/"), delivery_stamp(spark, source_dir)))
+    return TableStore(spark, f"{output_root(spark)}/records/{hashlib.sha256(delivery.encode()).hexdigest()[:16]}")
+
+
 def stored_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nested records of a delivery from their store; the first call for a delivery writes them."""
-    delivery = repr((source_dir.rstrip("/"), delivery_stamp(spark, source_dir)))
-    store = TableStore(spark, f"{output_root(spark)}/records/{hashlib.sha256(delivery.encode()).hexdigest()[:16]}")
+    store = _records_store(spark, source_dir)
     if not store.exists("patient_records"):
         pl.publish_records(patient_records(spark, source_dir), store)
     return store.read("patient_records")
@@ -304,6 +310,16 @@ def search_conditions(spark: SparkSession, source_dir: str) -> DataFrame:
     return an.search_conditions(patient_records(spark, source_dir))
 
 
+def indexed_condition_search(spark: SparkSession, source_dir: str, pattern: str = "diabet") -> DataFrame:
+    """Stored records with a condition matching ``pattern``, found through an index; the first search builds it."""
+    store = _records_store(spark, source_dir)
+    if not store.exists("condition_pieces"):
+        index = cs.condition_index(patient_records(spark, source_dir).conditions)
+        store.write_all(index, cs.INDEX_SORT)
+    ids = cs.patients_with_condition(store.read_all(list(cs.INDEX_SORT)), pattern)
+    return an.found_patients(get_patients(stored_records(spark, source_dir), ids))
+
+
 def condition_prevalence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Patients and percent per cardiovascular term."""
     return an.condition_prevalence(patient_records(spark, source_dir))

@@ -29,6 +29,11 @@ def new_version() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+def _bloom_filter(order: list[str] | None) -> dict[str, str]:
+    """Parquet settings for a Bloom filter, as large as its values need, of the first column in ``order``."""
+    return {f"parquet.bloom.filter.enabled#{order[0]}": "true", "parquet.bloom.filter.adaptive.enabled": "true"} if order else {}
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder."""
 
@@ -40,7 +45,8 @@ class TableStore:
     def write(self, name: str, df: DataFrame, sort_by: list[str] | None = None) -> None:
         """Write and commit ``df`` as this store's version of ``name``.
 
-        ``sort_by`` clusters rows inside files so Parquet statistics prune point lookups.
+        ``sort_by`` clusters rows inside files; statistics and a Bloom filter of its first column then let
+        lookups of single values skip what doesn't hold them.
         """
         self.write_all({name: df}, {name: sort_by})
 
@@ -49,7 +55,7 @@ class TableStore:
         def save(name: str) -> tuple:
             df, order = tables[name], (sort_by or {}).get(name)
             folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
-            (df.sortWithinPartitions(*order) if order else df).write.parquet(folder)
+            (df.sortWithinPartitions(*order) if order else df).write.options(**_bloom_filter(order)).parquet(folder)
             return self.version, dt.datetime.now(), name, folder, df.schema.json()
 
         with ThreadPoolExecutor(max_workers=WRITE_CONCURRENCY) as pool:

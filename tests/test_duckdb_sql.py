@@ -49,7 +49,7 @@ JOBS = {
     "reconcile_counts": jobs.reconcile_counts, "refresh_dashboard_snapshot": jobs.refresh_dashboard_snapshot,
     "nightly_refresh": jobs.nightly_refresh,
     "department_utilization_cohort": jobs.department_utilization_cohort,
-    "encounter_coverage": jobs.encounter_coverage,
+    "encounter_coverage": jobs.encounter_coverage, "indexed_condition_search": jobs.indexed_condition_search,
 }
 
 
