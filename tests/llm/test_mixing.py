@@ -1,6 +1,8 @@
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from carepulse.llm import mixing
 
@@ -63,3 +65,31 @@ def test_odd_tables(spark, documents):
     assert mixing.mix(documents([]).where("false")).count() == 0
     odd = spark.createDataFrame([(None, "a b", None, 1, 2), (1, " ", None, 1, 2), (1, " ", None, 1, 2)], "doc_id long, text string, source string, size int, weight int")
     assert sorted((r["size"], r.taken) for r in mixing.mix(odd).collect()) == [(0, 0), (0, 0), (2, 2)]
+
+
+SCHEDULES = {"even": [(0.0, 2.0), (1.0, 2.0)], "late": [(0.5, 0.0), (1.0, 3.0)], "pause": [(0.0, 1.0), (0.2, 1.0), (0.2001, 0.0), (0.7, 0.0), (0.9, 5.0), (1.0, 0.0)],
+             None: [(0.0, 4.0), (0.3, 1.0), (1.0, 0.0)], "nothing": [(0.0, 0.0), (1.0, 0.0)], "point": [(0.4, 1.0)]}
+
+
+def test_moments_equal_a_numeric_integration(spark):
+    points = [(source, at, rate) for source, listed in SCHEDULES.items() for at, rate in listed]
+    schedules = mixing.integrated(spark.createDataFrame(points, "source string, at double, rate double"))
+    shares = [i / 50 for i in range(51)]
+    moments = schedules.select("source", F.explode(F.array(*map(F.lit, shares))).alias("share"), "schedule").select("source", "share", mixing.due(F.col("share"), F.col("schedule")).alias("due"))
+    got = {(r.source, r.share): r.due for r in moments.collect()}
+    assert {source for source, _ in got} == set(SCHEDULES) - {"nothing", "point"}
+    times = np.linspace(0, 1, 1_000_001)
+    for source in {source for source, _ in got}:
+        rates = np.interp(times, *zip(*SCHEDULES[source], strict=True), left=0, right=0)
+        demand = np.concatenate([[0], np.cumsum((rates[1:] + rates[:-1]) / 2)])
+        for share in shares:
+            assert np.interp(got[source, share], times, demand / demand[-1]) == pytest.approx(share, abs=1e-4)
+
+
+def test_a_given_schedule_moves_its_source_only(spark, documents, prose):
+    docs = documents([(prose(20, i), "en", "ab"[i % 2]) for i in range(400)])
+    late = spark.createDataFrame([("a", 0.75, 1.0), ("a", 1.0, 1.0), ("unknown", 0.0, 1.0)], "source string, at double, rate double")
+    usual, moved = ({r.doc_id: r for r in mixing.mix(docs, schedules=s).collect()} for s in (None, late))
+    assert all(r.position >= 0.75 for r in moved.values() if r.source == "a" and r.repeats)
+    assert all(r.position == usual[i].position for i, r in moved.items() if r.source == "b")
+    assert {i: r.taken for i, r in moved.items()} == {i: r.taken for i, r in usual.items()}
