@@ -68,6 +68,11 @@ def patients_with_active_condition(records: PatientRecords, name: str = "Hyperte
         "_id", "first", "last", "active_conditions", "total_encounters")
 
 
+def search_rows(summary: DataFrame) -> DataFrame:
+    """What a search shows of each record."""
+    return summary.select("_id", full_name(F.col("first"), F.col("last")).alias("name"), "total_encounters", "total_expenses")
+
+
 def search_conditions(records: PatientRecords, pattern: str = "diabet") -> DataFrame:
     """Records with any condition whose description matches ``pattern`` anywhere, ignoring case.
 
@@ -76,16 +81,7 @@ def search_conditions(records: PatientRecords, pattern: str = "diabet") -> DataF
     """
     regex = "(?iu)" + pattern
     ids = records.conditions.filter(F.col("description").rlike(regex)).select("_id").distinct()
-    return records.summary().join(ids, "_id", "left_semi").select(
-        "_id", full_name(F.col("first"), F.col("last")).alias("name"), "total_encounters",
-        F.col("total_expenses"))
-
-
-def found_patients(docs: DataFrame) -> DataFrame:
-    """What a search shows of each stored record: the columns of ``search_conditions``."""
-    name, summary = F.col("demographics.name"), F.col("clinical_summary")
-    return docs.select("_id", full_name(name["first"], name["last"]).alias("name"), summary["total_encounters"].alias("total_encounters"),
-                       summary["healthcare_metrics"]["total_expenses"].alias("total_expenses"))
+    return search_rows(records.summary().join(ids, "_id", "left_semi"))
 
 
 def condition_prevalence(records: PatientRecords, terms: tuple[str, ...] = PREVALENCE_TERMS) -> DataFrame:

@@ -311,13 +311,13 @@ def search_conditions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def indexed_condition_search(spark: SparkSession, source_dir: str, pattern: str = "diabet") -> DataFrame:
-    """Stored records with a condition matching ``pattern``, found through an index; the first search builds it."""
-    store = _records_store(spark, source_dir)
-    if not store.exists("condition_pieces"):
-        index = cs.condition_index(patient_records(spark, source_dir).conditions)
-        store.write_all(index, cs.INDEX_SORT)
-    ids = cs.patients_with_condition(store.read_all(list(cs.INDEX_SORT)), pattern)
-    return an.found_patients(get_patients(stored_records(spark, source_dir), ids))
+    """Records with a condition matching ``pattern``, found through a stored index; the first search builds it."""
+    store, order = _records_store(spark, source_dir), {**cs.INDEX_SORT, "search_rows": ["_id"]}
+    if not store.exists("search_rows"):
+        records = patient_records(spark, source_dir)
+        store.write_all({**cs.condition_index(records.conditions), "search_rows": an.search_rows(records.summary())}, order)
+    index = store.read_all(list(order))
+    return get_patients(index["search_rows"], cs.patients_with_condition(index, pattern))
 
 
 def condition_prevalence(spark: SparkSession, source_dir: str) -> DataFrame:
