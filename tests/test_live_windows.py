@@ -72,6 +72,15 @@ def test_runs_in_parts_with_replays_change_nothing(spark, scratch, cuts):
     assert collected(jobs.hourly_encounters(spark, scratch)) == hours(events)
 
 
+def test_active_patients_in_a_session_with_the_default_state_store(spark, scratch):
+    session, name = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    session.conf.set(name, default)
+    deliver(scratch, "all", made_up())
+    assert collected(jobs.live_active_patients(session, scratch)) == active(made_up())
+    assert session.conf.get(name) == default
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_whole_feed(spark, data_root, folder):
     events = pq.read_table(f"{data_root}/{folder}/live_events.parquet").to_pylist()
