@@ -18,7 +18,7 @@ documents, so the analytics run the same way on a re-read collection.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,22 +63,29 @@ def full_name(first: Column, last: Column) -> Column:
     return F.concat(first, F.lit(" "), last)
 
 
-@dataclass
 class PatientRecords:
-    """Patient records in flat form; see the module docstring."""
+    """Patient records in flat form; see the module docstring.
 
-    people: DataFrame
-    encounters: DataFrame
-    conditions: DataFrame
-    procedures: DataFrame
-    medications: DataFrame
-    as_of: str = AS_OF
-    #: Encounters without the names of organizations, providers and payers, for what needs no join.
-    visits: DataFrame | None = None
+    Each part is given as a DataFrame or as a zero-argument builder, which runs on first access, so a report about
+    people never builds the tables of their medications.
+    """
 
-    def __post_init__(self) -> None:
-        if self.visits is None:
-            self.visits = self.encounters
+    def __init__(self, people: DataFrame | Callable[[], DataFrame], encounters: DataFrame | Callable[[], DataFrame],
+                 conditions: DataFrame | Callable[[], DataFrame], procedures: DataFrame | Callable[[], DataFrame],
+                 medications: DataFrame | Callable[[], DataFrame], as_of: str = AS_OF,
+                 visits: DataFrame | Callable[[], DataFrame] | None = None):
+        """``visits`` are the encounters without the names of organizations, providers and payers, for what needs no join."""
+        self.as_of = as_of
+        self._sources = {"people": people, "encounters": encounters, "conditions": conditions, "procedures": procedures,
+                         "medications": medications, "visits": encounters if visits is None else visits}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in self._sources:
+            raise AttributeError(name)
+        source = self._sources[name]
+        part = source() if callable(source) else source
+        setattr(self, name, part)
+        return part
 
     # ------------------------------------------------------------ summary
 
@@ -225,42 +232,53 @@ def build_patient_records(model: ClinicalModel, as_of: str = AS_OF) -> PatientRe
     joins to the dimensions); missing money is 0; every condition,
     procedure and medication of the patient's lifetime is included.
     """
-    p = with_age(model.patients, as_of)
-    people = p.select(
-        F.col("patient_source_id").alias("_id"), "patient_id", "first", "last", "prefix", "suffix", "birthdate",
-        "age", "gender", "race", "ethnicity", F.col("marital").alias("marital_status"), "address", "city",
-        "state", "zip", "lat", "lon",
-        F.coalesce("healthcare_expenses", zero_money()).alias("total_expenses"),
-        F.coalesce("healthcare_coverage", zero_money()).alias("total_coverage"),
-    )
-    orgs = model.organizations.select("org_source_id", F.col("name").alias("organization"))
-    provs = model.providers.select("provider_source_id", F.col("name").alias("provider"), "specialty")
-    payers = model.payers.select("payer_source_id", F.col("name").alias("payer"))
-    e = model.encounters
-    encounters = (
-        e.join(orgs, "org_source_id", "left").join(provs, "provider_source_id", "left")
-        .join(payers, "payer_source_id", "left")
-        .select(
-            F.col("patient_source_id").alias("_id"), F.col("encounter_source_id").alias("encounter_id"),
-            "start", F.col("stop").alias("end"), F.col("description").alias("type"), "class",
-            "reason_code", "reason_description", "organization", "provider", "specialty",
-            F.coalesce("base_encounter_cost", zero_money()).alias("base_cost"),
-            F.coalesce("total_claim_cost", zero_money()).alias("total_claim_cost"),
-            F.coalesce("payer_coverage", zero_money()).alias("payer_coverage"),
-            "payer",
+    def people() -> DataFrame:
+        return with_age(model.patients, as_of).select(
+            F.col("patient_source_id").alias("_id"), "patient_id", "first", "last", "prefix", "suffix", "birthdate",
+            "age", "gender", "race", "ethnicity", F.col("marital").alias("marital_status"), "address", "city",
+            "state", "zip", "lat", "lon",
+            F.coalesce("healthcare_expenses", zero_money()).alias("total_expenses"),
+            F.coalesce("healthcare_coverage", zero_money()).alias("total_coverage"),
+        )
+
+    def encounters() -> DataFrame:
+        orgs = model.organizations.select("org_source_id", F.col("name").alias("organization"))
+        provs = model.providers.select("provider_source_id", F.col("name").alias("provider"), "specialty")
+        payers = model.payers.select("payer_source_id", F.col("name").alias("payer"))
+        return (
+            model.encounters.join(orgs, "org_source_id", "left").join(provs, "provider_source_id", "left")
+            .join(payers, "payer_source_id", "left")
+            .select(
+                F.col("patient_source_id").alias("_id"), F.col("encounter_source_id").alias("encounter_id"),
+                "start", F.col("stop").alias("end"), F.col("description").alias("type"), "class",
+                "reason_code", "reason_description", "organization", "provider", "specialty",
+                F.coalesce("base_encounter_cost", zero_money()).alias("base_cost"),
+                F.coalesce("total_claim_cost", zero_money()).alias("total_claim_cost"),
+                F.coalesce("payer_coverage", zero_money()).alias("payer_coverage"),
+                "payer",
+            )
         )
-    )
-    conditions = model.conditions.select(
-        F.col("patient_source_id").alias("_id"), "description", "code", "start", F.col("stop").alias("end"),
-        F.col("stop").isNull().alias("is_active"))
-    procedures = model.procedures.select(
-        F.col("patient_source_id").alias("_id"), "description", "code", F.col("procedure_date").alias("date"),
-        F.coalesce("base_cost", zero_money()).alias("cost"))
-    medications = model.medications.select(
-        F.col("patient_source_id").alias("_id"), "description", "start", F.col("stop").alias("end"),
-        F.coalesce("base_cost", zero_money()).alias("base_cost"),
-        F.coalesce("total_cost", zero_money()).alias("total_cost"))
-    visits = e.select(F.col("patient_source_id").alias("_id"), "start", F.coalesce("total_claim_cost", zero_money()).alias("total_claim_cost"))
+
+    def conditions() -> DataFrame:
+        return model.conditions.select(
+            F.col("patient_source_id").alias("_id"), "description", "code", "start", F.col("stop").alias("end"),
+            F.col("stop").isNull().alias("is_active"))
+
+    def procedures() -> DataFrame:
+        return model.procedures.select(
+            F.col("patient_source_id").alias("_id"), "description", "code", F.col("procedure_date").alias("date"),
+            F.coalesce("base_cost", zero_money()).alias("cost"))
+
+    def medications() -> DataFrame:
+        return model.medications.select(
+            F.col("patient_source_id").alias("_id"), "description", "start", F.col("stop").alias("end"),
+            F.coalesce("base_cost", zero_money()).alias("base_cost"),
+            F.coalesce("total_cost", zero_money()).alias("total_cost"))
+
+    def visits() -> DataFrame:
+        return model.encounters.select(F.col("patient_source_id").alias("_id"), "start",
+                                       F.coalesce("total_claim_cost", zero_money()).alias("total_claim_cost"))
+
     return PatientRecords(people, encounters, conditions, procedures, medications, as_of, visits)
 
 
