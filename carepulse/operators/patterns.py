@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.functions.lineage import checkpoint
+from carepulse.functions.lookup import joined_by_number
 
 LONGEST = (1 << 31) - 1
 
@@ -23,7 +24,7 @@ def _least_share(total: int, percent: int, rows: int) -> float:
 
 
 def _conditions_of(patients: DataFrame, conditions: DataFrame) -> DataFrame:
-    return conditions.join(patients.select("patient_source_id"), "patient_source_id", "left_semi")
+    return conditions.join(joined_by_number(patients.select("patient_source_id"), patients), "patient_source_id", "left_semi")
 
 
 def frequent_condition_sets(patients: DataFrame, conditions: DataFrame, percent: int = 10) -> DataFrame:

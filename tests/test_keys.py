@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from carepulse.functions.ranking import numbered
 from carepulse.operators import model as mdl
 
@@ -29,3 +31,14 @@ def test_numbers_follow_the_order_over_partitions(spark):
     for parts in (1, 6):
         assert {r.k: r.n for r in numbered(df, "n", ["k"], parts).collect()} == {k: k + 1 for k in range(101)}
     assert numbered(df.limit(0), "n").collect() == []
+
+
+def test_keys_of_many_patients_are_not_copied_to_every_executor(spark, scratch):
+    rows = spark.range(150_000).select(F.format_string("%036d", "id").alias("patient_source_id"), F.col("id").alias("patient_id"))
+    rows.write.parquet(f"{scratch}/patients")
+    patients = spark.read.parquet(f"{scratch}/patients")
+    joins = lambda parents: rows.select(F.col("patient_source_id").alias("patient")).join(mdl._patient_links(parents), "patient")
+    plan = lambda df: df._jdf.queryExecution().toString()
+    assert "BroadcastHashJoin" not in plan(joins(patients))
+    assert "BroadcastHashJoin" in plan(joins(patients.limit(100)))
+    assert joins(patients).count() == 150_000
