@@ -33,6 +33,12 @@ def test_numbers_follow_the_order_over_partitions(spark):
     assert numbered(df.limit(0), "n").collect() == []
 
 
+def test_ranges_of_the_first_column_give_the_same_numbers(spark):
+    df = spark.range(300).selectExpr("id % 7 a", "id % 11 b", "id c").repartition(4)
+    numbers = [sorted(map(tuple, numbered(df, "n", partitions=5, spread_by=by).collect())) for by in (None, 1)]
+    assert numbers[0] == numbers[1] and [r[3] for r in sorted(numbers[0])] == list(range(1, 301))
+
+
 def test_keys_of_many_patients_are_not_copied_to_every_executor(spark, scratch):
     rows = spark.range(150_000).select(F.format_string("%036d", "id").alias("patient_source_id"), F.col("id").alias("patient_id"))
     rows.write.parquet(f"{scratch}/patients")
