@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from carepulse.operators.records import PatientRecords, build_patient_records, get_patients
 from carepulse.operators import analytics as an
+from carepulse.operators import dashboard as db
 from carepulse.operators.model import MODEL_TABLES, ClinicalModel
 from carepulse.plans import jobs
 from carepulse.plans import pipeline as pl
@@ -81,14 +82,21 @@ def test_written_model_pushes_filters_and_prunes(spark, data_root, scratch):
     assert not set(again.inputFiles()) & set(enc.inputFiles()) and again.count() == enc.count()
 
 
-def test_reports_build_only_the_tables_they_read(spark):
-    """Reports about people and about conditions, over a model that has no other table."""
-    def unread():
-        raise AssertionError("built a table that the report doesn't read")
+def unread():
+    raise AssertionError("built a table that the report doesn't read")
+
 
+def test_reports_build_only_the_tables_they_read(spark):
+    """A report about people, over a model that has no other table."""
     people = spark.sql("""select 'a' patient_source_id, 1L patient_id, date'1990-06-01' birthdate, 'F' gender, 1.5BD healthcare_expenses, 0.5BD healthcare_coverage""")
     for name in ("first", "last", "prefix", "suffix", "race", "ethnicity", "marital", "address", "city", "state", "zip", "lat", "lon"):
         people = people.withColumn(name, F.lit(None).cast("string"))
     model = ClinicalModel(**{name: unread for name in MODEL_TABLES} | {"patients": people})
     rows = an.demographics_by_gender(build_patient_records(model)).collect()
     assert [(r.level, r.gender, r.patients, float(r.avg_age)) for r in rows] == [("gender", "F", 1, 28.0), ("all", None, 1, 28.0)]
+
+
+def test_the_snapshot_builds_neither_procedures_nor_medications(spark, data_root):
+    model = jobs.clinical_model(spark, f"{data_root}/sf0.001")
+    snapshot = db.dashboard_snapshot(build_patient_records(model.replace(procedures=unread, medications=unread)))
+    assert sorted(map(tuple, snapshot.collect())) == sorted(map(tuple, jobs.dashboard_snapshot(spark, f"{data_root}/sf0.001").collect()))
