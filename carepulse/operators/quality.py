@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carepulse.functions.lookup import copied_numbers
 from carepulse.functions.ranking import dense_rank_keys
 from carepulse.operators import model as mdl
 from carepulse.operators.model import ClinicalModel
@@ -307,9 +308,13 @@ def _without(rows: DataFrame, gone: DataFrame, key: str) -> DataFrame:
 
 
 def _unlink(rows: DataFrame, gone: DataFrame, key: str) -> DataFrame:
-    """``rows`` whose link to one of the ``gone`` parents (distinct source keys) is set to NULL."""
-    joined = rows.join(gone.select(F.col(key).alias("_gone")), F.col(key) == F.col("_gone"), "left")
+    """``rows`` whose link to one of the ``gone`` parents is set to NULL.
+
+    ``gone`` holds each parent once, by its source key ``key`` or by the surrogate key that goes with it.
+    """
     link = (key, LINK_KEYS[key])
+    by = next(c for c in link if c in gone.columns)
+    joined = rows.join(gone.withColumnRenamed(by, "_gone"), F.col(by) == F.col("_gone"), "left")
     return joined.select(*[F.when(F.col("_gone").isNull(), F.col(c)).alias(c) if c in link else F.col(c) for c in rows.columns])
 
 
@@ -340,13 +345,14 @@ def delete_cascade(model: ClinicalModel, doomed_patients: DataFrame, save: Save
     encounter keep their row with a NULL encounter link; parents stay.
     ``doomed_patients`` holds ``patient_source_id``.  ``save`` may write the new
     tables and return them read back: the report then counts what was written.
+    Rows are found by surrogate keys, which are small enough to be copied to the tables.
     """
-    doomed = doomed_patients.select("patient_source_id").distinct()
     before = model.tables()
-    gone = before["encounters"].join(doomed, "patient_source_id", "left_semi").select("encounter_source_id").distinct()
-    stay = {name: _without(df, doomed, "patient_source_id") if "patient_source_id" in df.columns else df
-            for name, df in before.items()}
-    stay["appointments"] = _without(stay["appointments"], gone, "encounter_source_id")
+    ids = doomed_patients.select("patient_source_id").distinct()
+    doomed = copied_numbers(before["patients"].join(ids, "patient_source_id", "left_semi").select("patient_id"))
+    gone = copied_numbers(before["encounters"].join(doomed, "patient_id", "left_semi").select("encounter_id"))
+    stay = {name: _without(df, doomed, "patient_id") if "patient_id" in df.columns else df for name, df in before.items()}
+    stay["appointments"] = _without(stay["appointments"], gone, "encounter_id")
     unlinked = {name: _unlink(stay[name], gone, "encounter_source_id") for name in ("conditions", "procedures", "medications")}
     new = save(model.replace(**{**stay, **unlinked}))
     return CascadeResult(new, _deletion_report(before, stay, new.tables(), {"rows_nulled": "encounter_source_id"}))

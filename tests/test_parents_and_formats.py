@@ -1,6 +1,7 @@
 """Hand-worked cases for deleted parents, compared models, records fetched from their store and CSV text."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -62,6 +63,20 @@ def test_deleted_patient_unlinks_rows_of_others(spark):
     assert result.model.conditions.where("encounter_source_id is not null or encounter_id is not null").isEmpty()
 
 
+def test_deletion_leaves_wide_rows_in_place(spark):
+    """Even if Spark takes every table for a large one."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        left = quality.delete_cascade(model(spark), ids(spark, "patient_source_id", "p1")).model
+        for table in ("encounters", "appointments", "conditions", "medications", "payer_transitions"):
+            plan = left.tables()[table]._jdf.queryExecution().executedPlan().toString()
+            assert not re.search("SortMergeJoin .*(LeftAnti|LeftOuter)", plan)
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_compared_models_ignore_surrogate_keys_and_count_repeats(spark):
     one = model(spark)
     other = one.replace(conditions=one.conditions.withColumn("condition_id", F.col("condition_id") + 7).unionByName(one.conditions.limit(1)))
