@@ -383,7 +383,8 @@ def delete_parents(model: ClinicalModel, organizations: DataFrame, providers: Da
 def compare_models(model: ClinicalModel, other: ClinicalModel) -> DataFrame:
     """Rows of each table of ``model``, and ``differing_rows``: those found in only one of the two models.
 
-    Surrogate keys and fingerprints are left out, so links compare by source key.  Empty text equals NULL; repeats count.
+    Surrogate keys and stored fingerprints are left out, so links compare by source key.  Empty text equals NULL; repeats
+    count.  Rows are matched by new fingerprints of what is left, since those alone have to meet.
     """
     surrogates, out = {*MODEL_KEYS.values(), *LINK_KEYS.values(), "source_row"}, None
     for name, df in model.tables().items():
@@ -391,7 +392,8 @@ def compare_models(model: ClinicalModel, other: ClinicalModel) -> DataFrame:
                    for c, kind in df.dtypes if c not in surrogates]
         both = df.select(*columns, F.lit(1).alias("_here"), F.lit(0).alias("_there")).unionByName(
             other.tables()[name].select(*columns, F.lit(0).alias("_here"), F.lit(1).alias("_there")))
-        counts = both.groupBy(*[c for c in df.columns if c not in surrogates]).agg(F.sum("_here").alias("_here"), F.sum("_there").alias("_there"))
+        row = mdl.fingerprint([c for c in df.columns if c not in surrogates])
+        counts = both.select(row.alias("_row"), "_here", "_there").groupBy("_row").agg(F.sum("_here").alias("_here"), F.sum("_there").alias("_there"))
         row = counts.agg(F.coalesce(F.sum("_here"), F.lit(0)).alias("rows"),
                          F.coalesce(F.sum(F.abs(F.col("_here") - F.col("_there"))), F.lit(0)).alias("differing_rows"))
         row = row.select(F.lit(name).alias("table_name"), "rows", "differing_rows")

@@ -84,6 +84,11 @@ def test_compared_models_ignore_surrogate_keys_and_count_repeats(spark):
     assert got == {name: (len(ROWS[name][1]), int(name == "conditions")) for name in MODEL_TABLES}
 
 
+def test_compared_models_move_only_fingerprints(spark):
+    plan = quality.compare_models(model(spark), model(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(_row#") == len(MODEL_TABLES) and "hashpartitioning(patient_source_id" not in plan
+
+
 def test_latest_day_counts_any_event_and_each_patient_once(spark):
     def at(day, hour):
         return dt.datetime(2021, 1, day, hour, tzinfo=dt.timezone.utc)
