@@ -76,3 +76,7 @@ def test_observed_values_are_unchanged(spark, exported):
 def test_files_hold_the_same_bundles(spark, exported):
     files = spark.read.text(f"{output_root(spark)}/exchange/ndjson/*")
     assert {r.bundle for r in exported[1]} <= {r.value for r in files.collect()}
+
+
+def test_files_are_compressed(spark, exported):
+    assert all(f.endswith(".txt.gz") for f in spark.read.text(f"{output_root(spark)}/exchange/ndjson/*").inputFiles())
