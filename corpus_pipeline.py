@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.functions.lineage import checkpoint
+from carepulse.functions.lookup import copied_numbers
 from carepulse.llm import bpe, language, mixing, simhash, surrogates
 
 
@@ -44,9 +45,12 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates; one without an id only if none has one."""
     rows, row = _told_apart(docs)
-    groups = simhash.near_duplicates(rows, row).select(row, "component_id").join(rows.select(row, "doc_id"), row)
+    groups = checkpoint(simhash.near_duplicates(rows, row).select(row, "component_id").join(rows.select(row, "doc_id"), row))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))[row]
-    return rows.join(checkpoint(groups.groupBy("component_id").agg(first.alias(row)).select(row)), row, "left_semi").select(docs.columns)
+    kept = groups.groupBy("component_id").agg(first.alias(row)).select(row)
+    # Far fewer documents go than stay, so their numbers can be copied to the texts.
+    copies = checkpoint(groups.select(row).join(kept, row, "left_anti"))
+    return rows.join(copied_numbers(copies), row, "left_anti").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -39,6 +39,20 @@ def test_rows_without_or_with_equal_ids_are_kept_and_counted_once(spark, prose,
     assert corpus_pipeline.run(spark, scratch).count() == len(mixed)
 
 
+def test_texts_stay_in_place_while_copies_go(spark, documents, prose, scratch):
+    """Even if Spark takes every table for a large one."""
+    documents([(prose(60, i % 20), "en", "a") for i in range(25)]).write.parquet(f"{scratch}/documents.parquet")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        kept = corpus_pipeline.one_of_each_group(spark, spark.read.parquet(f"{scratch}/documents.parquet"), scratch)
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(20))
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_no_documents(spark, documents, scratch):
     documents([]).where("false").write.parquet(f"{scratch}/documents.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0
