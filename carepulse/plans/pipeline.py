@@ -8,6 +8,7 @@ read the written tables back, which cuts the lineage at each layer.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,10 +58,11 @@ def table_counts(model: mdl.ClinicalModel) -> DataFrame:
     return out
 
 
-def load_model(spark: SparkSession, source_dir: str, root: str, cohort_size: int | None = None,
+def load_model(spark: SparkSession, source: str | Mapping[str, DataFrame], root: str, cohort_size: int | None = None,
                version: str | None = None, fmt: str = "parquet", keep_keys: bool = False) -> LoadResult:
     """Stage, build, validate and write the ten-table model under ``root``.
 
+    ``source`` is the folder of a delivery, or its staged extracts.
     ``cohort_size`` selects the seeded cohort instead of every window
     candidate; the cohort key set is materialized once and reused by every
     build.  Each model table is materialized (written to the shared
@@ -70,19 +72,20 @@ def load_model(spark: SparkSession, source_dir: str, root: str, cohort_size: int
     quarantined rows are written beside the tables.  With ``keep_keys`` the rows that the
     model under ``root`` already holds keep their surrogate keys.
     """
-    staged = StagedExtracts(spark, source_dir, fmt)
+    staged = StagedExtracts(spark, source, fmt) if isinstance(source, str) else source
     members = None
     if cohort_size is not None:
         candidates = co.candidate_patients(co.window_encounters(staged["encounters"]))
         members = checkpoint(co.sample_cohort(candidates, cohort_size))
-    model = mdl.build_model(staged, members, materialize=checkpoint).build()
     store = TableStore(spark, root, version)
-    given = {}
+    keys, given, last = lk.LastingKeys() if keep_keys else mdl.BY_CONTENT, {}, None
     if keep_keys and store.exists("patients"):
         previous = read_model(store)
         stored = {r.table_name: r.last_key for r in store.read("last_keys").collect()} if store.exists("last_keys") else {}
         last = lk.last_keys(previous, stored)
-        model = lk.keep_keys(model, previous, last)
+        keys = lk.LastingKeys(previous, last)
+    model = mdl.build_model(staged, members, materialize=checkpoint, keys=keys).build()
+    if last is not None:
         given["last_keys"] = spark.createDataFrame(list(lk.last_keys(model, last).items()), "table_name string, last_key long")
     dq.validate_model(model)
     outputs = {**model.tables(), "quarantine": model.quarantine, **given}
